@@ -60,7 +60,7 @@ def mask_name(c: Column) -> Column:
 
 def mask_address(c: Column) -> Column:
     """The city only: the text after the last ', ' when it holds no digit; else hidden."""
-    city = F.regexp_extract(c, r", ([^,]*)$", 1)
+    city = F.regexp_extract(c, r"^.*, (.*)$", 1)
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when((F.length(city) > 0) & ~city.rlike("[0-9]"), city)
             .otherwise(F.lit(HIDDEN)))
