@@ -107,36 +107,45 @@ _SNAPSHOT_COLUMNS = ("snapshot_date, loan_id, customer_id, product_type, loan_st
                      "outstanding_balance, max_days_past_due, delinquency_bucket")
 
 
-def _q(body: str, history: bool = False) -> str:
-    return "WITH " + STAGED + (HISTORY if history else "") + "\n" + body
-
-
-STAGING_LOANS = _q("SELECT * FROM stg_loans")
-STAGING_LOAN_PAYMENTS = _q("SELECT * FROM stg_payments")
-STAGING_CUSTOMERS = _q("SELECT * FROM stg_customers")
+def statement(body: str, history: bool = False, loaded_before: str | None = None) -> str:
+    """A full statement: the staging CTEs (and the month-end history), then ``body``.
+
+    ``loaded_before`` (a TIMESTAMPTZ literal) restricts every loaded source to
+    rows that had arrived by then.
+    """
+    ctes = STAGED + (HISTORY if history else "")
+    if loaded_before is not None:
+        for t in ("loans", "loan_payments", "customers"):
+            ctes = ctes.replace(f"FROM {t} WHERE", f"FROM (SELECT * FROM {t} WHERE loaded_at < {loaded_before}) WHERE")
+    return "WITH " + ctes + "\n" + body
+
+
+STAGING_LOANS = statement("SELECT * FROM stg_loans")
+STAGING_LOAN_PAYMENTS = statement("SELECT * FROM stg_payments")
+STAGING_CUSTOMERS = statement("SELECT * FROM stg_customers")
 PROVISION_SEED_LOAD = "SELECT delinquency_bucket, product_type, stage, rate FROM provision_rates"
 
-ORPHAN_RECORDS = _q("""
+ORPHAN_RECORDS = statement("""
 SELECT 'payment_without_loan' AS record_type, payment_id AS record_id, loan_id AS missing_key
 FROM stg_payments p WHERE NOT EXISTS (SELECT 1 FROM stg_loans l WHERE l.loan_id = p.loan_id)
 UNION ALL
 SELECT 'loan_without_customer', loan_id, customer_id
 FROM stg_loans l WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = l.customer_id)""")
 
-EXCLUDE_ORPHANS = _q("SELECT * FROM kept")
-ACTIVE_PORTFOLIO = _q("SELECT * FROM kept WHERE loan_status IN ('active', 'restructured')")
-OVERDUE_INSTALLMENTS = _q("SELECT * FROM overdue")
+EXCLUDE_ORPHANS = statement("SELECT * FROM kept")
+ACTIVE_PORTFOLIO = statement("SELECT * FROM kept WHERE loan_status IN ('active', 'restructured')")
+OVERDUE_INSTALLMENTS = statement("SELECT * FROM overdue")
 
-INT_LOAN_DELINQUENCY_BANDS = _q("""
+INT_LOAN_DELINQUENCY_BANDS = statement("""
 SELECT l.loan_id, CAST(coalesce(w.d, 0) AS INTEGER) AS max_days_past_due,
        CASE WHEN coalesce(w.d, 0) = 0 THEN 'current' WHEN w.d <= 30 THEN '1_30' WHEN w.d <= 60 THEN '31_60'
             WHEN w.d <= 90 THEN '61_90' ELSE 'over_90' END AS delinquency_bucket
 FROM kept l LEFT JOIN worst w ON w.loan_id = l.loan_id""")
 
-FCT_LOAN_DAILY_SNAPSHOT = _q("SELECT * FROM snap")
-FCT_LOAN_PAYMENT = _q("SELECT * FROM fact")
+FCT_LOAN_DAILY_SNAPSHOT = statement("SELECT * FROM snap")
+FCT_LOAN_PAYMENT = statement("SELECT * FROM fact")
 
-DIM_LOAN = _q("""
+DIM_LOAN = statement("""
 SELECT loan_id, product_type, origination_date, maturity_date, original_amount, collateral_value, ltv,
        CASE WHEN ltv IS NULL THEN 'unknown' WHEN ltv <= 0.6 THEN 'up_to_60' WHEN ltv <= 0.8 THEN '60_80'
             WHEN ltv <= 1.0 THEN '80_100' ELSE 'over_100' END AS ltv_band,
@@ -145,7 +154,7 @@ SELECT loan_id, product_type, origination_date, maturity_date, original_amount,
 FROM (SELECT *, CASE WHEN collateral_value <> 0 THEN CAST(original_amount AS DOUBLE) / CAST(collateral_value AS DOUBLE)
                 END AS ltv FROM kept)""")
 
-DIM_CUSTOMER = _q("""
+DIM_CUSTOMER = statement("""
 SELECT c.customer_id, c.customer_type, c.segment, c.branch_id, b.region, b.zone, r.risk_rating,
        CAST(coalesce(r.n, 0) AS BIGINT) AS loan_count
 FROM stg_customers c
@@ -155,7 +164,7 @@ LEFT JOIN (SELECT customer_id, max(risk_rating) AS risk_rating, count(*) AS n FR
 
 DIM_BRANCH = "SELECT branch_id, branch_name, region, zone, is_active FROM branches"
 
-NPL_RATIO = _q("""
+NPL_RATIO = statement("""
 , g AS (
   SELECT 'all' AS dimension, CAST(NULL AS VARCHAR) AS dimension_value,
          coalesce(sum(CASE WHEN delinquency_bucket = 'over_90' THEN outstanding_balance END), 0) AS npl_balance,
@@ -174,40 +183,40 @@ SELECT dimension, dimension_value, npl_balance, active_balance,
        CASE WHEN active_balance <> 0 THEN CAST(npl_balance AS DOUBLE) / CAST(active_balance AS DOUBLE) END AS npl_ratio
 FROM g""")
 
-TOTAL_EXPOSURE_EAD = _q("""
+TOTAL_EXPOSURE_EAD = statement("""
 SELECT product_type, segment, sum(outstanding_balance) AS exposure, count(*) AS loan_count
 FROM snap GROUP BY product_type, segment""")
 
-LOAN_PROVISIONS = _q("SELECT * FROM prov")
+LOAN_PROVISIONS = statement("SELECT * FROM prov")
 
-PROVISION_BY_BUCKET = _q("""
+PROVISION_BY_BUCKET = statement("""
 SELECT delinquency_bucket, stage, count(*) AS loan_count, sum(outstanding_balance) AS exposure,
        sum(provision_amount) AS provision_amount
 FROM prov GROUP BY delinquency_bucket, stage""")
 
-PROVISION_COVERAGE_RATIO = _q("""
+PROVISION_COVERAGE_RATIO = statement("""
 SELECT delinquency_bucket, product_type, sum(provision_amount) AS provision_amount,
        sum(outstanding_balance) AS exposure,
        CASE WHEN sum(outstanding_balance) <> 0
             THEN CAST(sum(provision_amount) AS DOUBLE) / CAST(sum(outstanding_balance) AS DOUBLE) END AS coverage_ratio
 FROM prov WHERE outstanding_balance IS NOT NULL GROUP BY delinquency_bucket, product_type""")
 
-LOANS_AT_RISK_COUNT = _q("""
+LOANS_AT_RISK_COUNT = statement("""
 SELECT delinquency_bucket, branch_id, count(*) AS loan_count
 FROM snap WHERE delinquency_bucket IN ('31_60', '61_90') GROUP BY delinquency_bucket, branch_id""")
 
-LOANS_AT_RISK_BALANCE = _q("""
+LOANS_AT_RISK_BALANCE = statement("""
 SELECT delinquency_bucket, branch_id, sum(outstanding_balance) AS at_risk_balance
 FROM snap WHERE delinquency_bucket IN ('31_60', '61_90') GROUP BY delinquency_bucket, branch_id""")
 
-RECOVERY_RATE = _q("""
+RECOVERY_RATE = statement("""
 SELECT delinquency_bucket, CAST(date_trunc('month', due_date) AS DATE) AS due_month,
        sum(amount_due) AS amount_due_sum, sum(amount_paid) AS amount_paid_sum,
        CASE WHEN sum(amount_due) <> 0 THEN CAST(sum(amount_paid) AS DOUBLE) / CAST(sum(amount_due) AS DOUBLE)
        END AS recovery_rate
 FROM fact WHERE days_past_due > 0 AND due_date <= DATE '2025-06-30' GROUP BY 1, 2""")
 
-LTV_DISTRIBUTION = _q("""
+LTV_DISTRIBUTION = statement("""
 , dl AS (
   SELECT loan_id, original_amount,
          CASE WHEN ltv IS NULL THEN 'unknown' WHEN ltv <= 0.6 THEN 'up_to_60' WHEN ltv <= 0.8 THEN '60_80'
@@ -219,13 +228,13 @@ SELECT ltv_band, count(*) AS loan_count, CAST(count(*) AS DOUBLE) / (SELECT coun
        sum(original_amount) AS original_amount_sum
 FROM m GROUP BY ltv_band""")
 
-LGD_PROXY = _q("""
+LGD_PROXY = statement("""
 SELECT s.loan_id, s.product_type, s.outstanding_balance, r.lgd_rate, s.outstanding_balance * r.lgd_rate AS expected_loss
 FROM snap s LEFT JOIN lgd_rates r ON r.product_type = s.product_type""")
 
-SNAPSHOT_BACKFILL = _q(f"SELECT {_SNAPSHOT_COLUMNS} FROM history", history=True)
+SNAPSHOT_BACKFILL = statement(f"SELECT {_SNAPSHOT_COLUMNS} FROM history", history=True)
 
-NPL_TREND = _q("""
+NPL_TREND = statement("""
 , monthly AS (
   SELECT snapshot_date AS month_end,
          coalesce(sum(CASE WHEN delinquency_bucket = 'over_90' THEN outstanding_balance END), 0) AS npl_balance,
@@ -241,7 +250,7 @@ SELECT month_end, npl_balance, active_balance, npl_ratio,
             ELSE 'flat' END AS direction
 FROM r""", history=True)
 
-BRANCH_NPL_RANKING = _q("""
+BRANCH_NPL_RANKING = statement("""
 , b AS (
   SELECT branch_id, max(region) AS region,
          coalesce(sum(CASE WHEN delinquency_bucket = 'over_90' THEN outstanding_balance END), 0) AS npl_balance,
@@ -253,35 +262,25 @@ SELECT branch_id, region, npl_balance, active_balance, npl_ratio,
        CAST(rank() OVER (ORDER BY npl_ratio DESC) AS INTEGER) AS npl_rank
 FROM r WHERE npl_ratio IS NOT NULL""")
 
-TOP_LOANS_AT_RISK = _q("""
+TOP_LOANS_AT_RISK = statement("""
 SELECT CAST(row_number() OVER (ORDER BY outstanding_balance DESC, loan_id) AS INTEGER) AS rank_no, loan_id,
        customer_id, branch_id, product_type, delinquency_bucket, max_days_past_due, outstanding_balance
 FROM snap WHERE delinquency_bucket IN ('31_60', '61_90') AND outstanding_balance IS NOT NULL
 QUALIFY rank_no <= 100""")
 
-LOAN_PAYMENT_HISTORY = _q("""
+LOAN_PAYMENT_HISTORY = statement("""
 SELECT loan_id, CAST(row_number() OVER (PARTITION BY loan_id ORDER BY due_date, payment_id) AS INTEGER)
        AS installment_number, payment_id, due_date, payment_date, amount_due, amount_paid, days_past_due, payment_status
 FROM fact WHERE loan_id IN ('LN100000000000', 'LN100000000001', 'LN100000000002')""")
 
-LOAN_EVOLUTION = _q("""
+LOAN_EVOLUTION = statement("""
 SELECT loan_id, snapshot_date, outstanding_balance, delinquency_bucket,
        lag(delinquency_bucket) OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS previous_bucket,
        CAST(max(max_days_past_due) OVER (PARTITION BY loan_id ORDER BY snapshot_date
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS worst_days_past_due_to_date
 FROM history WHERE loan_id IN ('LN100000000000', 'LN100000000001', 'LN100000000002')""", history=True)
 
-LOAN_STATE_AS_OF = _q("""
-, req AS (SELECT loan_id, unnest([DATE '2024-07-15', DATE '2024-12-15', DATE '2025-03-31', DATE '2025-06-30'])
-                  AS request_date FROM kept),
-  pick AS (SELECT r.request_date, (SELECT max(d) FROM dates WHERE d <= r.request_date) AS snapshot_date
-           FROM (SELECT DISTINCT request_date FROM req) r)
-SELECT q.loan_id, q.request_date, p.snapshot_date, h.loan_id IS NOT NULL AS in_portfolio, h.loan_status,
-       h.delinquency_bucket, h.outstanding_balance
-FROM req q JOIN pick p ON p.request_date = q.request_date
-LEFT JOIN history h ON h.loan_id = q.loan_id AND h.snapshot_date = p.snapshot_date""", history=True)
-
-METRIC_QUERY = _q("""
+METRIC_QUERY = statement("""
 , rows AS (
   SELECT h.*, h.outstanding_balance * coalesce(o.rate, d.rate) AS provision_amount
   FROM history h
@@ -297,7 +296,7 @@ SELECT snapshot_date AS month_end, segment, sum(outstanding_balance) AS exposure
             AS provision_coverage_ratio
 FROM rows GROUP BY snapshot_date, segment""", history=True)
 
-METRIC_DRIFT = _q("""
+METRIC_DRIFT = statement("""
 , r AS (
   SELECT l.loan_status, l.outstanding_balance, c.segment,
          CASE WHEN coalesce(w.d, 0) > 90 THEN 1 ELSE 0 END AS npl
