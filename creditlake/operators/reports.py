@@ -87,6 +87,37 @@ def loan_evolution(snapshots: DataFrame, loan_ids: Sequence[str]) -> DataFrame:
                        F.max("max_days_past_due").over(so_far).cast("int").alias("worst_days_past_due_to_date"))
 
 
+
+def roll_rates(snapshots: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Delinquency roll rates: where each bucket's loans stand one snapshot date later.
+
+    Each loan's row at a date is paired with its row at the next of ``dates``
+    by an equi-join on (loan_id, date), whose keys are unique on both sides, so
+    no loan or bucket gathers in one task. A loan missing from the next
+    snapshot moves to ``exited``. Per (month_end, from_bucket), ``roll_rate`` is
+    the share of loans and ``balance_roll_rate`` the share of starting balance
+    going to each ``to_bucket``.
+    """
+    ordered = sorted(set(dates))
+    steps = snapshots.sparkSession.createDataFrame(
+        list(zip(ordered, ordered[1:])), "month_end date, next_month_end date")
+    start = (snapshots.select("loan_id", F.col("snapshot_date").alias("month_end"),
+                              F.col("delinquency_bucket").alias("from_bucket"),
+                              F.col("outstanding_balance").alias("from_balance"))
+             # One row per consecutive pair of requested dates: bounded by the request, not the data.
+             .join(F.broadcast(steps), "month_end"))
+    end = snapshots.select("loan_id", F.col("snapshot_date").alias("next_month_end"),
+                           F.col("delinquency_bucket").alias("to_bucket"))
+    moves = (start.join(end, ["loan_id", "next_month_end"], "left")
+             .withColumn("to_bucket", F.coalesce(F.col("to_bucket"), F.lit("exited"))))
+    counted = moves.groupBy("month_end", "next_month_end", "from_bucket", "to_bucket").agg(
+        F.count("*").alias("loan_count"), F.sum("from_balance").cast(MONEY_SUM).alias("from_balance"))
+    per_bucket = Window.partitionBy("month_end", "from_bucket")
+    return counted.select(
+        "month_end", "next_month_end", "from_bucket", "to_bucket", "loan_count", "from_balance",
+        ratio(F.col("loan_count"), F.sum("loan_count").over(per_bucket)).alias("roll_rate"),
+        ratio(F.col("from_balance"), F.sum("from_balance").over(per_bucket)).alias("balance_roll_rate"))
+
 def _metric_columns(name: str) -> Column:
     bal = F.col("outstanding_balance")
     if name == "exposure":
@@ -134,6 +165,7 @@ def metric_query(
                .filter((period >= F.lit(first_period)) & (period <= F.lit(last_period)))
                .groupBy(period.alias("_period")).agg(F.max("snapshot_date").alias("snapshot_date"))
                .select("snapshot_date"))
+    # One row per period between first_period and last_period: bounded by the request, not the data.
     rows = snapshots.join(F.broadcast(closing), "snapshot_date", "left_semi")
     if where is not None:
         rows = rows.filter(where)

@@ -200,6 +200,12 @@ def loan_evolution(spark: SparkSession, root: str, loan_ids: Sequence[str] = SAM
     return reports.loan_evolution(LoanBook(spark, root).backfill(month_end_history(as_of, months)), loan_ids)
 
 
+def roll_rate_matrix(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
+    """Month-over-month delinquency bucket transitions over the past year's month ends."""
+    dates = month_end_history(as_of, months)
+    return reports.roll_rates(LoanBook(spark, root).backfill(dates), dates)
+
+
 def metric_query(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                  first_month: dt.date = dt.date(2025, 1, 1), last_month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """NPL ratio, exposure and provision coverage of mortgages by segment and month."""

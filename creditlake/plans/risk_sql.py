@@ -322,3 +322,19 @@ NIGHTLY_RISK_BUILD = FCT_LOAN_DAILY_SNAPSHOT
 DAILY_SNAPSHOT_INCREMENTAL = FCT_LOAN_DAILY_SNAPSHOT
 PAYMENT_FACT_MERGE = FCT_LOAN_PAYMENT
 TABLE_MATERIALIZE = DIM_CUSTOMER
+
+ROLL_RATE_MATRIX = statement("""
+, steps AS (SELECT d AS month_end, lead(d) OVER (ORDER BY d) AS next_month_end FROM dates),
+moves AS (
+  SELECT s.month_end, s.next_month_end, h.delinquency_bucket AS from_bucket,
+         coalesce(n.delinquency_bucket, 'exited') AS to_bucket, h.outstanding_balance AS b
+  FROM history h JOIN steps s ON h.snapshot_date = s.month_end AND s.next_month_end IS NOT NULL
+  LEFT JOIN history n ON n.loan_id = h.loan_id AND n.snapshot_date = s.next_month_end),
+counted AS (
+  SELECT month_end, next_month_end, from_bucket, to_bucket, count(*) AS loan_count, sum(b) AS from_balance
+  FROM moves GROUP BY ALL)
+SELECT *,
+  CAST(loan_count AS DOUBLE) / CAST(sum(loan_count) OVER w AS DOUBLE) AS roll_rate,
+  CASE WHEN sum(from_balance) OVER w <> 0
+       THEN CAST(from_balance AS DOUBLE) / CAST(sum(from_balance) OVER w AS DOUBLE) END AS balance_roll_rate
+FROM counted WINDOW w AS (PARTITION BY month_end, from_bucket)""", history=True)
