@@ -118,6 +118,27 @@ def roll_rates(snapshots: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
         ratio(F.col("loan_count"), F.sum("loan_count").over(per_bucket)).alias("roll_rate"),
         ratio(F.col("from_balance"), F.sum("from_balance").over(per_bucket)).alias("balance_roll_rate"))
 
+
+def vintage_curve(snapshots: DataFrame, loans: DataFrame) -> DataFrame:
+    """NPL by origination cohort (quarter) at each snapshot date, with the cohort's months on book.
+
+    The origination date comes from ``loans`` by an equi-join on loan_id
+    (unique on that side), then one aggregation per (cohort, snapshot date)
+    with map-side combining. Ratios divide exact sums last.
+    """
+    cohort = F.trunc(F.col("origination_date"), "quarter")
+    rows = snapshots.join(loans.select("loan_id", "origination_date"), "loan_id")
+    bal = F.col("outstanding_balance")
+    grouped = rows.groupBy(cohort.alias("cohort_quarter"), F.col("snapshot_date").alias("month_end")).agg(
+        F.count("*").alias("loan_count"),
+        F.sum(bal).cast(MONEY_SUM).alias("balance"),
+        F.coalesce(F.sum(F.when(F.col("delinquency_bucket") == "over_90", bal)), F.lit(0))
+        .cast(MONEY_SUM).alias("npl_balance"))
+    months_on_book = F.floor(F.months_between(F.col("month_end"), F.col("cohort_quarter"))).cast("int")
+    return grouped.select("cohort_quarter", "month_end", months_on_book.alias("months_on_book"), "loan_count",
+                          "balance", "npl_balance",
+                          ratio(F.col("npl_balance"), F.col("balance")).alias("npl_ratio"))
+
 def _metric_columns(name: str) -> Column:
     bal = F.col("outstanding_balance")
     if name == "exposure":

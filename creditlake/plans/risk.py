@@ -206,6 +206,12 @@ def roll_rate_matrix(spark: SparkSession, root: str, as_of: dt.date = AS_OF, mon
     return reports.roll_rates(LoanBook(spark, root).backfill(dates), dates)
 
 
+def vintage_npl(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
+    """NPL ratio by origination quarter and months on book over the past year's month ends."""
+    book = LoanBook(spark, root)
+    return reports.vintage_curve(book.backfill(month_end_history(as_of, months)), book.non_orphan_loans)
+
+
 def metric_query(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                  first_month: dt.date = dt.date(2025, 1, 1), last_month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """NPL ratio, exposure and provision coverage of mortgages by segment and month."""

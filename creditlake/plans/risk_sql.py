@@ -338,3 +338,18 @@ SELECT *,
   CASE WHEN sum(from_balance) OVER w <> 0
        THEN CAST(from_balance AS DOUBLE) / CAST(sum(from_balance) OVER w AS DOUBLE) END AS balance_roll_rate
 FROM counted WINDOW w AS (PARTITION BY month_end, from_bucket)""", history=True)
+
+VINTAGE_NPL = statement("""
+, cohorts AS (
+  SELECT CAST(date_trunc('quarter', k.origination_date) AS DATE) AS cohort_quarter, h.snapshot_date AS month_end,
+         h.outstanding_balance AS b, h.delinquency_bucket
+  FROM history h JOIN kept k ON k.loan_id = h.loan_id),
+g AS (
+  SELECT cohort_quarter, month_end, count(*) AS loan_count, sum(b) AS balance,
+         coalesce(sum(CASE WHEN delinquency_bucket = 'over_90' THEN b END), 0) AS npl_balance
+  FROM cohorts GROUP BY ALL)
+SELECT cohort_quarter, month_end,
+       CAST(date_diff('month', cohort_quarter, month_end) AS INTEGER) AS months_on_book,
+       loan_count, balance, npl_balance,
+       CASE WHEN balance <> 0 THEN CAST(npl_balance AS DOUBLE) / CAST(balance AS DOUBLE) END AS npl_ratio
+FROM g""", history=True)

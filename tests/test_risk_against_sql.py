@@ -40,6 +40,7 @@ CASES = [
     ("loan_payment_history", risk.loan_payment_history, risk_sql.LOAN_PAYMENT_HISTORY),
     ("loan_evolution", risk.loan_evolution, risk_sql.LOAN_EVOLUTION),
     ("roll_rate_matrix", risk.roll_rate_matrix, risk_sql.ROLL_RATE_MATRIX),
+    ("vintage_npl", risk.vintage_npl, risk_sql.VINTAGE_NPL),
     ("metric_query", risk.metric_query, risk_sql.METRIC_QUERY),
     ("metric_drift", risk.metric_drift, risk_sql.METRIC_DRIFT),
     ("nightly_risk_build", nightly.nightly_risk_build, risk_sql.NIGHTLY_RISK_BUILD),
