@@ -9,6 +9,7 @@ partial row per group and task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,3 +170,37 @@ def metric_drift(rows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     diff = F.col("candidate_value") - F.col("canonical_value")
     disagree = (F.abs(diff) > tolerance) | (F.col("canonical_value").isNull() != F.col("candidate_value").isNull())
     return out.filter(F.coalesce(disagree, F.lit(False))).withColumn("difference", diff)
+
+
+def exposure_concentration(snapshot: DataFrame, dimensions: Sequence[str] = ("customer_id", "branch_id", "region"),
+                           top: int = 10) -> DataFrame:
+    """How concentrated exposure is per dimension: largest share, top-``top`` share and Herfindahl index.
+
+    Each dimension is one aggregation to its groups (a NULL value is a group).
+    The largest groups come from a distributed top-k and are tagged and
+    appended to the group rows, so a single aggregation per dimension yields
+    the count, total, sum of squares and top-``top`` sums: no join and no step
+    that sorts all groups in one task. The index is the sum of squared shares.
+    """
+    out = None
+    for d in dimensions:
+        per = snapshot.groupBy(F.col(d).alias("dimension_value")).agg(F.sum(_balance()).alias("exposure"))
+        largest = per.orderBy(F.desc_nulls_last("exposure")).limit(top)
+        tagged = (per.select("exposure", F.lit(False).alias("is_top"))
+                  .unionByName(largest.select("exposure", F.lit(True).alias("is_top"))))
+        exposure = F.col("exposure").cast("double")
+        in_all, in_top = ~F.col("is_top"), F.col("is_top")
+        sums = tagged.agg(
+            F.count_if(in_all).alias("groups"),
+            F.sum(F.when(in_all, F.col("exposure"))).cast(MONEY_SUM).alias("total_exposure"),
+            F.sum(F.when(in_all, exposure * exposure)).alias("_squares"),
+            F.sum(F.when(in_top, F.col("exposure"))).alias("_top"),
+            F.max(F.when(in_top, F.col("exposure"))).alias("_largest"))
+        total = F.col("total_exposure")
+        row = sums.select(
+            F.lit(d).alias("dimension"), "groups", "total_exposure",
+            ratio(F.col("_largest"), total).alias("largest_share"),
+            ratio(F.col("_top"), total).alias(f"top{top}_share"),
+            F.try_divide(F.col("_squares"), total.cast("double") * total.cast("double")).alias("hhi"))
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -212,6 +212,11 @@ def vintage_npl(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months:
     return reports.vintage_curve(book.backfill(month_end_history(as_of, months)), book.non_orphan_loans)
 
 
+def exposure_concentration(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Exposure concentration by customer, branch and region on the day's snapshot."""
+    return metrics.exposure_concentration(LoanBook(spark, root).snapshot(as_of))
+
+
 def metric_query(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                  first_month: dt.date = dt.date(2025, 1, 1), last_month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """NPL ratio, exposure and provision coverage of mortgages by segment and month."""

@@ -353,3 +353,22 @@ SELECT cohort_quarter, month_end,
        loan_count, balance, npl_balance,
        CASE WHEN balance <> 0 THEN CAST(npl_balance AS DOUBLE) / CAST(balance AS DOUBLE) END AS npl_ratio
 FROM g""", history=True)
+
+EXPOSURE_CONCENTRATION = statement("""
+, per AS (
+  SELECT 'customer_id' AS dimension, customer_id AS v, sum(outstanding_balance) AS e FROM snap GROUP BY 1, 2
+  UNION ALL SELECT 'branch_id', branch_id, sum(outstanding_balance) FROM snap GROUP BY 1, 2
+  UNION ALL SELECT 'region', region, sum(outstanding_balance) FROM snap GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY e DESC NULLS LAST) AS n FROM per),
+g AS (
+  SELECT dimension, count(*) AS groups, sum(e) AS total_exposure,
+         sum(CAST(e AS DOUBLE) * CAST(e AS DOUBLE)) AS squares,
+         max(e) AS largest, sum(CASE WHEN n <= 10 THEN e END) AS top
+  FROM ranked GROUP BY dimension)
+SELECT dimension, groups, total_exposure,
+       CASE WHEN total_exposure <> 0 THEN CAST(largest AS DOUBLE) / CAST(total_exposure AS DOUBLE) END
+         AS largest_share,
+       CASE WHEN total_exposure <> 0 THEN CAST(top AS DOUBLE) / CAST(total_exposure AS DOUBLE) END AS top10_share,
+       CASE WHEN total_exposure <> 0 THEN squares / (CAST(total_exposure AS DOUBLE) * CAST(total_exposure AS DOUBLE))
+       END AS hhi
+FROM g""")

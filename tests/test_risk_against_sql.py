@@ -41,6 +41,7 @@ CASES = [
     ("loan_evolution", risk.loan_evolution, risk_sql.LOAN_EVOLUTION),
     ("roll_rate_matrix", risk.roll_rate_matrix, risk_sql.ROLL_RATE_MATRIX),
     ("vintage_npl", risk.vintage_npl, risk_sql.VINTAGE_NPL),
+    ("exposure_concentration", risk.exposure_concentration, risk_sql.EXPOSURE_CONCENTRATION),
     ("metric_query", risk.metric_query, risk_sql.METRIC_QUERY),
     ("metric_drift", risk.metric_drift, risk_sql.METRIC_DRIFT),
     ("nightly_risk_build", nightly.nightly_risk_build, risk_sql.NIGHTLY_RISK_BUILD),
