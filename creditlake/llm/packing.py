@@ -10,8 +10,11 @@ its own, largest first; only its last sequences stay unfilled.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,37 +27,64 @@ from creditlake.llm.common import text_or_empty
 SEQUENCE = 4096
 END = (1).to_bytes(4, "little")
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 #: Documents that one task packs.
 DOCS_PER_TASK = 10_000
 
 
-class WordTokenizer:
-    """Ids of texts as little-endian 32-bit numbers, for tokenizers that never join text across white space.
+#: Latin letters and then ASCII punctuation, without the apostrophe and < that contractions and special tokens start with.
+PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:;=-@[-`{-~]*)")
 
-    Encoding is much slower than looking a word up, and most words come again.
+
+class WordTokenizer(dict):
+    """Ids of words as little-endian 32-bit numbers, for byte-level tokenizers that lower-case and never join text across white space.
+
+    Most words come again, and looking one up is far cheaper than encoding it. A new
+    plain word goes straight to the vocabulary's model, as the tokenizer's own steps
+    would only lower-case it and part it from its punctuation.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text (UTF-8), without special tokens."""
-        for text in texts:
-            words = text.split()  # at ASCII white space, which no token of such a tokenizer holds
-            known = self.words
-            new = list({w for w in words if w not in known})
-            if new:
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            yield b"".join(map(known.__getitem__, words))
+        self.tails = {"": b""}
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary; the others follow from 256
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if plain := PLAIN.fullmatch(text):
+            letters, tail = plain.groups()
+            if tail not in self.tails:
+                self.tails[tail] = self._ids(tail)
+            lower = letters.lower()
+            known = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(known)]).tobytes() + self.tails[tail]
+        else:
+            ids = self._ids(text)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text (UTF-8), without special tokens."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        if b"<" not in text:  # special tokens are told by their case
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.split()))  # parted at ASCII white space, which no token holds
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for all tasks that a worker process runs."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE) -> DataFrame:
@@ -64,11 +94,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE) -> Data
     the end id. ``tokenizer`` is the vocabulary file's path on the executors.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordTokenizer(tokenizer)
+        coder = word_tokenizer(tokenizer)
         for batch in batches:
             rows, step = [], limit * 4
-            for i, ids in enumerate(coder.encode(batch.column(1).to_pylist())):
-                ids += END
+            for i, text in enumerate(batch.column(1)):
+                ids = coder.encode(text.as_py()) + END
                 rows += [(i, k, at // 4, min(len(ids) - at, step) // 4, zlib.crc32(ids[at:at + step])) for k, at in enumerate(range(0, len(ids), step))]
             owner, piece, start, length, crc = (np.array(c, "int64") for c in zip(*rows, strict=True)) if rows else [np.zeros(0, "int64")] * 5
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(piece.astype("int32")), *map(pa.array, (start, length, crc))],
