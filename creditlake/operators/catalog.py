@@ -20,6 +20,7 @@ from creditlake.functions.patterns import (
     QUASI_PATTERNS,
     ROW_LEVEL_ONLY,
 )
+from creditlake.session import cut_lineage
 
 CLASS_DIRECT, CLASS_CONFIDENTIAL, CLASS_QUASI = 0, 1, 2
 
@@ -82,34 +83,32 @@ def label_of(level: Column) -> Column:
     return out
 
 
-def inherit_classification(catalog: DataFrame, max_rounds: int = 64) -> DataFrame:
+def inherit_classification(catalog: DataFrame) -> DataFrame:
     """Effective label: the strictest of a column's own label and all its upstream columns' labels.
 
-    Propagates one lineage hop per round by an equi-join on the upstream key,
-    until a round changes nothing (one action per round returns a count).
-    Lineage is cut every round with ``checkpoint()`` when a shared checkpoint
-    folder is configured.
+    Each column points to an ancestor and takes its label if stricter; then it
+    points to that ancestor's ancestor. So the distance doubles with every round, and a
+    chain of a thousand tables takes ten. A round that changes no label is the last,
+    also where lineage runs in a circle. Columns without an upstream column stand aside.
     """
-    key = ["env", "captured_on", "table_name", "column_name"]
-    base = catalog.select(*key, "upstream_table", "upstream_column",
-                          F.col("classification").alias("recorded_classification"),
-                          strictness(F.col("classification")).alias("level"))
-    spark = catalog.sparkSession
-    can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
-    current = base
-    for _ in range(max_rounds):
-        up = current.select(F.col("env"), F.col("captured_on"), F.col("table_name").alias("upstream_table"),
-                            F.col("column_name").alias("upstream_column"), F.col("level").alias("up_level"))
-        nxt = (current.join(up, ["env", "captured_on", "upstream_table", "upstream_column"], "left")
-               .withColumn("new_level", F.greatest(F.col("level"), F.coalesce(F.col("up_level"), F.lit(0)))))
-        if can_checkpoint:
-            nxt = nxt.checkpoint()
-        changed = nxt.filter(F.col("new_level") != F.col("level")).limit(1).count()
-        current = nxt.drop("level", "up_level").withColumnRenamed("new_level", "level")
-        if not changed:
-            break
-    return current.select("env", "table_name", "column_name", "recorded_classification",
-                          label_of(F.col("level")).alias("effective_classification"))
+    scope = ["env", "captured_on"]
+    current = catalog.select(*scope, "table_name", "column_name", "upstream_table", "upstream_column",
+                             F.col("classification").alias("recorded"), strictness(F.col("classification")).alias("level"))
+    traced = F.col("upstream_table").isNotNull() & F.col("upstream_column").isNotNull()
+    while True:
+        ancestors = current.select(*scope, F.col("table_name").alias("upstream_table"), F.col("column_name").alias("upstream_column"),
+                                   F.col("level").alias("up_level"), F.col("upstream_table").alias("next_table"),
+                                   F.col("upstream_column").alias("next_column"))
+        stricter = F.coalesce(F.col("up_level") > F.col("level"), F.lit(False))
+        moved = (current.filter(traced).join(ancestors, [*scope, "upstream_table", "upstream_column"], "left")
+                 .select(*scope, "table_name", "column_name", F.col("next_table").alias("upstream_table"),
+                         F.col("next_column").alias("upstream_column"), "recorded",
+                         F.greatest("level", F.coalesce("up_level", F.lit(0))).alias("level"), stricter.alias("changed")))
+        stepped = cut_lineage(moved.unionByName(current.filter(~traced).withColumn("changed", F.lit(False))))
+        current = stepped.drop("changed")
+        if stepped.filter("changed").isEmpty():
+            return current.select("env", "table_name", "column_name", F.col("recorded").alias("recorded_classification"),
+                                  label_of(F.col("level")).alias("effective_classification"))
 
 
 def classification_audit(catalog: DataFrame) -> DataFrame:

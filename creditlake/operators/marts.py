@@ -5,9 +5,7 @@ Plan rules followed throughout:
 * payments are aggregated per loan before any join, so the hot revolving
   facility reaches the join as one row;
 * fact-to-dimension joins are equi-joins left to adaptive execution, which
-  broadcasts a side that turns out small and splits skewed partitions;
-* only reference tables of checked size are broadcast explicitly
-  (:func:`bounded_broadcast`).
+  broadcasts a side that turns out small and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -26,26 +24,12 @@ from creditlake.functions.buckets import (
     ltv_band,
 )
 
-#: Largest reference table broadcast without a shuffle; bigger ones take the join path.
-BROADCAST_ROW_LIMIT = 100_000
-
 SNAPSHOT_COLUMNS = (
     "snapshot_date", "loan_id", "customer_id", "product_type", "loan_status", "segment",
     "branch_id", "region", "outstanding_balance", "max_days_past_due", "delinquency_bucket",
 )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a reference table, only after counting that it is small.
-
-    Returns ``df`` unhinted when it holds more than ``max_rows`` rows, leaving
-    the join to a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def orphan_records(payments: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Payments without a staged loan and loans without a staged customer.
 
@@ -68,11 +52,6 @@ def exclude_orphans(loans: DataFrame, customers: DataFrame) -> DataFrame:
     return loans.join(customers.select("customer_id"), "customer_id", "left_semi").select(*loans.columns)
 
 
-def payments_of(payments: DataFrame, loans: DataFrame) -> DataFrame:
-    """Payments whose loan is among ``loans``."""
-    return payments.join(loans.select("loan_id"), "loan_id", "left_semi").select(*payments.columns)
-
-
 def active_portfolio(loans: DataFrame, statuses: Sequence[str] = ACTIVE_STATUSES) -> DataFrame:
     """Non-orphan loans whose status is one of ``statuses``."""
     return loans.filter(F.col("loan_status").isin(*statuses))
@@ -101,7 +80,7 @@ def loan_delinquency_bands(loans: DataFrame, payments: DataFrame, as_of: dt.date
 def customer_dimensions(customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Segment, branch and region per staged customer (region NULL for an unknown branch)."""
     return (customers.select("customer_id", "segment", "branch_id")
-            .join(bounded_broadcast(branches.select("branch_id", "region")), "branch_id", "left"))
+            .join(branches.select("branch_id", "region"), "branch_id", "left"))
 
 
 def daily_snapshot(
@@ -159,7 +138,7 @@ def dim_customer(customers: DataFrame, branches: DataFrame, loans: DataFrame) ->
     per_customer = loans.groupBy("customer_id").agg(
         F.max("risk_rating").alias("risk_rating"), F.count("*").alias("loan_count"))
     return (customers.select("customer_id", "customer_type", "segment", "branch_id")
-            .join(bounded_broadcast(branches.select("branch_id", "region", "zone")), "branch_id", "left")
+            .join(branches.select("branch_id", "region", "zone"), "branch_id", "left")
             .join(per_customer, "customer_id", "left")
             .select("customer_id", "customer_type", "segment", "branch_id", "region", "zone", "risk_rating",
                     F.coalesce(F.col("loan_count"), F.lit(0)).cast("bigint").alias("loan_count")))

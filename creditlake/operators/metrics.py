@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.buckets import AT_RISK_BUCKETS, ratio
-from creditlake.operators.marts import bounded_broadcast
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -61,10 +60,8 @@ def total_exposure_ead(snapshot: DataFrame) -> DataFrame:
 def with_provision_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``stage`` and ``provision_rate`` from the seed: the product's override, else the bucket default.
 
-    The seed is a checked-size broadcast; the stage comes from the same seed
-    row as the rate.
+    The stage comes from the same seed row as the rate.
     """
-    rates = bounded_broadcast(rates)
     default = rates.filter(F.col("product_type").isNull()).select(
         "delinquency_bucket", F.col("stage").alias("_d_stage"), F.col("rate").alias("_d_rate"))
     override = rates.filter(F.col("product_type").isNotNull()).select(
@@ -145,7 +142,7 @@ def ltv_distribution(snapshot: DataFrame, loan_dim: DataFrame) -> DataFrame:
 def lgd_proxy(snapshot: DataFrame, lgd_rates: DataFrame) -> DataFrame:
     """Expected loss per loan: balance × the fixed loss-given-default rate of its product."""
     return (snapshot.select("loan_id", "product_type", "outstanding_balance")
-            .join(bounded_broadcast(lgd_rates), "product_type", "left")
+            .join(lgd_rates, "product_type", "left")
             .select("loan_id", "product_type", "outstanding_balance", "lgd_rate",
                     (_balance() * F.col("lgd_rate")).cast("decimal(28,8)").alias("expected_loss")))
 

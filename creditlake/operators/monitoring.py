@@ -42,9 +42,12 @@ def parsed(events: DataFrame) -> DataFrame:
     """Events with their payload parsed into ``p`` and a ``usable`` flag.
 
     A payload is usable when it is a JSON object carrying eventId, eventType
-    and data.runId.
+    and data.runId. Read as the one element of an array, a payload with text
+    after its object, or with two objects, isn't valid.
     """
-    p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA),
+                          {"allowSingleQuotes": "false"})
+    p = F.when(F.size(wrapped) == 1, wrapped[0])
     usable = F.coalesce(F.col("p.eventId").isNotNull() & F.col("p.eventType").isNotNull()
                         & F.col("p.data.runId").isNotNull(), F.lit(False))
     return events.withColumn("p", p).withColumn("usable", usable)

@@ -48,21 +48,20 @@ def sample_distinct_values(df: DataFrame, columns: Sequence[str], limit: int = 1
             .filter(F.col("_n") <= limit).select("column_name", "value"))
 
 
-def pii_value_scan(df: DataFrame, columns: Sequence[str], limit: int | None = None) -> DataFrame:
+def pii_value_scan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and PII type, how many non-NULL values match, scanning every row.
 
     All columns and patterns are counted in one aggregation (``count_if`` per
     pair), so only counts leave the executors. ISO dates are stripped before
-    the phone pattern. With ``limit`` only that many rows are scanned.
+    the phone pattern.
     """
-    src = df.limit(limit) if limit is not None else df
     aggs = []
     for c in columns:
         aggs.append(F.count(c).alias(f"{c}__non_null"))
         for kind, rx in VALUE_PATTERNS.items():
             value = F.regexp_replace(F.col(c), ISO_DATE, "") if kind == "phone" else F.col(c)
             aggs.append(F.count_if(value.rlike(rx)).alias(f"{c}__{kind}"))
-    counted = src.agg(*aggs)
+    counted = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("pii_type"),
                  F.col(f"{c}__{kind}").alias("match_count"), F.col(f"{c}__non_null").alias("non_null_count"))

@@ -170,16 +170,17 @@ def contract_enforce(df: DataFrame, contract: Contract) -> DataFrame:
     """One row: whether the schema matches exactly (nothing is cast) and rows breaking it.
 
     ``null_required_rows`` counts rows with a NULL in any required column;
-    ``duplicate_key_rows`` counts rows whose (non-NULL) key occurs more than once.
+    ``duplicate_key_rows`` counts rows whose (non-NULL) key occurs more than once. Both
+    are counted whatever the types, and NULL if a column they need is missing.
     """
     try:
         check_schema(df.schema, contract.schema, contract.table)
         matches = True
     except ValueError:
         matches = False
-    spark = df.sparkSession
-    if not matches:
-        return spark.createDataFrame(
+    absent = {*contract.required, *contract.key} - set(df.columns)
+    if absent:
+        return df.sparkSession.createDataFrame(
             [(contract.table, False, None, None, False)],
             "table_name string, schema_matches boolean, null_required_rows bigint, duplicate_key_rows bigint, "
             "accepted boolean")
@@ -201,6 +202,6 @@ def contract_enforce(df: DataFrame, contract: Contract) -> DataFrame:
         counts = df.agg(F.count_if(any_null).cast("bigint").alias("null_required_rows"),
                         F.lit(0).cast("bigint").alias("duplicate_key_rows"))
     return counts.select(
-        F.lit(contract.table).alias("table_name"), F.lit(True).alias("schema_matches"),
+        F.lit(contract.table).alias("table_name"), F.lit(matches).alias("schema_matches"),
         "null_required_rows", "duplicate_key_rows",
-        ((F.col("null_required_rows") == 0) & (F.col("duplicate_key_rows") == 0)).alias("accepted"))
+        (F.lit(matches) & (F.col("null_required_rows") == 0) & (F.col("duplicate_key_rows") == 0)).alias("accepted"))

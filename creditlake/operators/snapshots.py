@@ -20,12 +20,10 @@ from creditlake.functions.buckets import delinquency_bucket
 from creditlake.operators.marts import (
     SNAPSHOT_COLUMNS,
     active_portfolio,
-    bounded_broadcast,
     customer_dimensions,
     daily_snapshot,
     exclude_orphans,
     overdue_installments,
-    payments_of,
 )
 
 
@@ -64,7 +62,9 @@ def snapshot_backfill(
     n = len(dates)
     arr = F.array(*[F.lit(d) for d in dates])
     active = active_portfolio(loans)
-    inst = payments_of(payments, active).filter(F.col("payment_status") != "written_off")
+    # Payments of other loans are combined too and fall out in the last joins: a join on the loan before
+    # the aggregation would gather a large facility's payments in one task.
+    inst = payments.filter(F.col("payment_status") != "written_off")
 
     settled = (F.col("payment_status") == "paid") & F.col("payment_date").isNotNull()
     opens = _count_before(arr, F.col("due_date"))
@@ -149,7 +149,7 @@ def snapshot_incremental(
     affected by construction and so are dropped by the recomputation.
     """
     mine = loans.join(affected, "loan_id", "left_semi").select(*loans.columns)
-    recomputed = daily_snapshot(exclude_orphans(mine, customers), payments_of(payments, mine), customers,
+    recomputed = daily_snapshot(exclude_orphans(mine, customers), payments, customers,
                                 branches, as_of)
     carried = (previous.join(affected, "loan_id", "left_anti")
                .withColumn("snapshot_date", F.lit(as_of))
@@ -162,8 +162,8 @@ def loan_state_as_of(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
 
     The as-of step runs on distinct dates only: snapshot dates and request
     dates are merged in one ordered list (bounded by the calendar) and each
-    request date takes the last snapshot date before it. The mapping is then
-    broadcast after a size check and the state fetched by an equi-join.
+    request date takes the last snapshot date before it. The state is then
+    fetched by an equi-join.
     """
     snap_dates = snapshots.select(F.col("snapshot_date").alias("d"), F.lit(0).alias("kind")).distinct()
     req_dates = requests.select(F.col("request_date").alias("d"), F.lit(1).alias("kind")).distinct()
@@ -176,7 +176,7 @@ def loan_state_as_of(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
     state = snapshots.select("loan_id", "snapshot_date", "loan_status", "delinquency_bucket",
                              "outstanding_balance", F.lit(True).alias("in_portfolio"))
     return (requests.select("loan_id", "request_date")
-            .join(bounded_broadcast(mapping), "request_date", "left")
+            .join(mapping, "request_date", "left")
             .join(state, ["loan_id", "snapshot_date"], "left")
             .select("loan_id", "request_date", "snapshot_date",
                     F.coalesce(F.col("in_portfolio"), F.lit(False)).alias("in_portfolio"),

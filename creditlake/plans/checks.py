@@ -105,7 +105,7 @@ def source_freshness(spark: SparkSession, root: str, now: dt.datetime = NIGHTLY_
 
 def contract_enforce(spark: SparkSession, root: str) -> DataFrame:
     """The loans contract; the table is published only when accepted."""
-    loans = _src(spark, root, "loans")
+    loans = spark.read.parquet(SourceBook(root).path("loans"))  # as stored: a mismatch is reported, not raised
     report = quality.contract_enforce(loans, LOANS_CONTRACT)
     if report.first()["accepted"]:
         sinks.materialize(loans, warehouse_for(spark, root).path("contracted_loans"))

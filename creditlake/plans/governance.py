@@ -141,7 +141,6 @@ def classification_review(spark: SparkSession, root: str, tier: str = REVIEW_TIE
         contacts = _contacts(spark, root)
         unlabelled = unclassified_text_columns(spark, contacts)
         sinks.materialize(privacy.pii_value_scan(contacts, unlabelled), wh.path("value_scan_counts"))
-        privacy.sample_distinct_values(contacts, unlabelled, env=env).count()
     findings = catalog.classification_audit(cat).unionByName(
         catalog.unmasked_pii_exposure(cat).select("env", "table_name", "column_name",
                                                   F.lit("unmasked_pii").alias("finding"),
@@ -149,34 +148,38 @@ def classification_review(spark: SparkSession, root: str, tier: str = REVIEW_TIE
     return sinks.materialize(findings, wh.path("classification_findings"))
 
 
-#: Words in a column description that suggest personal data or confidential data.
+#: Words in a column's name or description that suggest personal data or confidential data.
 PERSONAL_WORDS = ("email", "correo", "phone", "telefono", "nombre", "name", "address", "direccion",
                   "birth", "nacimiento", "passport", "identity", "identidad", "dni", "iban", "ip")
 CONFIDENTIAL_WORDS = ("balance", "saldo", "salary", "income", "score", "rating", "provision", "collateral",
                       "exposure", "rate", "amount", "importe")
+#: Words for columns that people write into freely.
+FREE_TEXT_WORDS = ("notes", "notas", "note", "comment", "comments", "comentario", "comentarios", "message", "text", "texto", "remarks", "observaciones")
 
 
 def column_sensitivity_judgment(spark: SparkSession, root: str, on: dt.date = OBSERVED_ON) -> DataFrame:
     """A proposed label, with its reason, for each column no name pattern classifies.
 
-    Judged from the description, then the grain: a description naming
-    personal data proposes ``pii``, one naming money or risk proposes
-    ``confidential``; otherwise aggregate tables propose ``public`` and row-level
+    Judged from the words of the name and the description, then the grain: words for
+    personal data propose ``pii``, words for money, risk or free text, which can hold
+    anything, ``confidential``; otherwise aggregate tables propose ``public`` and row-level
     tables ``internal``. Proposals are for review and never overwrite a label.
     """
     cat = _catalog(spark, root, on)
     unmatched = catalog.classify_columns(cat).filter(F.col("matched_pattern").isNull() & ~F.col("quasi_identifier"))
     rows = cat.join(unmatched.select("env", "table_name", "column_name"), ["env", "table_name", "column_name"],
                     "left_semi")
-    desc = F.lower(F.coalesce(F.col("description"), F.lit("")))
-    words = F.split(F.regexp_replace(desc, r"[^a-z0-9_áéíóúñ]+", " "), " ")
+    spoken = F.lower(F.concat_ws(" ", F.regexp_replace("column_name", r"([a-z])([A-Z])", "$1 $2"), "description"))
+    words = F.split(F.regexp_replace(spoken, r"[^a-z0-9áéíóúñ]+", " "), " ")
     personal = F.arrays_overlap(words, F.array(*[F.lit(w) for w in PERSONAL_WORDS]))
     confidential = F.arrays_overlap(words, F.array(*[F.lit(w) for w in CONFIDENTIAL_WORDS]))
+    free_text = F.arrays_overlap(words, F.array(*[F.lit(w) for w in FREE_TEXT_WORDS])) & (F.col("data_type") == "string")
     aggregate = F.coalesce(F.col("is_aggregate"), F.lit(False))
-    proposed = (F.when(personal, F.lit("pii")).when(confidential, F.lit("confidential"))
+    proposed = (F.when(personal, F.lit("pii")).when(confidential | free_text, F.lit("confidential"))
                 .when(aggregate, F.lit("public")).otherwise(F.lit("internal")))
-    reason = (F.when(personal, F.lit("description names personal data"))
-              .when(confidential, F.lit("description names money or risk"))
+    reason = (F.when(personal, F.lit("words for personal data"))
+              .when(confidential, F.lit("words for money or risk"))
+              .when(free_text, F.lit("free text"))
               .when(aggregate, F.lit("aggregate grain")).otherwise(F.lit("row-level grain")))
     return rows.select("env", "table_name", "column_name", "classification",
                        proposed.alias("proposed_classification"), reason.alias("reason"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.sources.sinks import Warehouse
 
@@ -46,6 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The same rows, stored in the shared checkpoint folder, so that iterative jobs don't grow their plans."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs write tables: ``spark.creditlake.warehouse``, else ``spark.sql.warehouse.dir``."""
     return (spark.conf.get("spark.creditlake.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")

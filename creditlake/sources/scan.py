@@ -9,6 +9,7 @@ the default, so a half-filled configuration never points at nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from pyspark.sql import types as T
 from creditlake.sources.schemas import SOURCES
 
 
+#: Files of a table whose footers are read side by side.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatchError(ValueError):
     """A stored table's columns or types differ from its declaration."""
 
@@ -81,13 +86,18 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str = "tabl
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
-    """Read a Parquet table with its declared schema, refusing stored type drift.
+    """Read a Parquet table with its declared schema, refusing a file whose columns or types differ.
 
-    Only the footer schema is inspected up front; rows are read lazily with the
-    declared schema, so filters and column pruning still reach the scan.
+    Every file's footer is inspected up front, each by a task of its own, since one
+    retyped file would else be read as nulls or converted. Rows are read lazily with
+    the declared schema, so filters and column pruning still reach the scan.
     """
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, what or path)
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        stored = pool.map(lambda file: spark.read.parquet(file).schema, files) if len(files) > 1 else [whole.schema]
+        for schema_found in stored:
+            check_schema(schema_found, schema, what or path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

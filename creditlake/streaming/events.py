@@ -4,13 +4,14 @@ Sources are file streams read with declared schemas. Every sink is written by
 ``foreachBatch`` as an idempotent upsert keyed by the result's key, so a
 micro-batch replayed after a crash or a restart from the checkpoint never
 duplicates a row, and redeliveries that land in later batches are absorbed.
-Within a batch the earliest delivery of an event wins. A watermark bounds the
-state Spark keeps for cross-batch redeliveries; events later than it are
-still caught by the keyed sink.
+Within a batch the earliest delivery of an event wins. No watermark drops a late
+event: what a later batch must know stands in tables, partitioned by the event's own
+day where a batch reads them back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,6 @@ from creditlake.operators.monitoring import COMPLETED, SUCCESS, event_fields, pa
 from creditlake.sources.schemas import RUN_EVENTS, TEST_RESULTS
 from creditlake.sources.sinks import filesystem, replace_keys, table_exists
 
-#: How late a redelivery may be and still be dropped from the stream's own state.
-REDELIVERY_DELAY = "4 hours"
-
 #: How long after a run finishes its test results may land and still attach to it.
 ATTACH_WITHIN_MINUTES = 15
 
@@ -79,11 +77,6 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     replace_keys(best, path, keys)
 
 
-def dedupe_events(events: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Stream of events with redeliveries inside the watermark dropped (state bounded by ``delay``)."""
-    return events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def failed_runs(events: DataFrame) -> DataFrame:
     """Completion events whose status code is not success, as run rows keyed by event_id."""
     return (event_fields(events)
@@ -112,22 +105,12 @@ def _start(stream: DataFrame, write, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
-def attach_results(completions: DataFrame, results: DataFrame, within_minutes: int = ATTACH_WITHIN_MINUTES,
-                   delay: str = "3 days") -> DataFrame:
-    """Stream-stream interval join: results of a run landing within ``within_minutes`` after it finished.
-
-    Both sides carry watermarks so Spark can drop join state; ``delay`` must
-    cover how late a completion may be delivered.
-    """
-    c = completions.withWatermark("finished_at", delay).alias("c")
-    r = results.withWatermark("landed_at", delay).alias("r")
-    cond = ((F.col("c.run_id") == F.col("r.run_id"))
-            & (F.col("r.landed_at") >= F.col("c.finished_at"))
-            & (F.col("r.landed_at") <= F.col("c.finished_at") + F.expr(f"INTERVAL {within_minutes} MINUTES")))
-    return c.join(r, cond, "inner").select(
-        F.col("c.run_id").alias("run_id"), F.col("c.job_id").alias("job_id"),
-        F.col("c.finished_at").alias("finished_at"), F.col("r.test_id").alias("test_id"),
-        F.col("r.status").alias("status"), F.col("r.landed_at").alias("landed_at"))
+def attach_results(completions: DataFrame, results: DataFrame, within_minutes: int = ATTACH_WITHIN_MINUTES) -> DataFrame:
+    """Results of each run that land within ``within_minutes`` after it finished."""
+    until = F.col("finished_at") + F.expr(f"INTERVAL {within_minutes} MINUTES")
+    return (completions.join(results, "run_id")
+            .filter((F.col("landed_at") >= F.col("finished_at")) & (F.col("landed_at") <= until))
+            .select("run_id", "job_id", "finished_at", "test_id", "status", "landed_at"))
 
 
 def completions(events: DataFrame) -> DataFrame:
@@ -136,14 +119,41 @@ def completions(events: DataFrame) -> DataFrame:
             .select("event_id", "run_id", "job_id", "run_status_code", "finished_at"))
 
 
+def _of_days(spark: SparkSession, path: str, batch: DataFrame, time: str, before: int, after: int, schema: str) -> DataFrame:
+    """The stored rows of the days that the batch's rows touch; only those partitions are read."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    days = {row[0] + dt.timedelta(days=n) for row in batch.select(F.to_date(time)).distinct().collect() if row[0] for n in range(-before, after + 1)}
+    return spark.read.schema(f"{schema}, day date").parquet(path).filter(F.col("day").isin(list(days))).drop("day")
+
+
 def start_attach_results(events: DataFrame, results: DataFrame, sink: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Write each attached (run_id, test_id) once, keeping the latest landing."""
-    joined = attach_results(completions(events), results)
+                         available_now: bool = True, within_minutes: int = ATTACH_WITHIN_MINUTES) -> StreamingQuery:
+    """Write each attached (run_id, test_id) once, keeping the latest landing.
+
+    Completions and results that arrived so far stay in tables beside the sink, so
+    that either side may come any number of days after the other. Each batch joins its
+    own rows with the stored ones of the same days.
+    """
+    runs_path, results_path = f"{sink}-completions", f"{sink}-results"
+    run_schema = "run_id bigint, job_id string, finished_at timestamp"
+    result_schema = "run_id bigint, test_id string, status string, landed_at timestamp"
+    span = -(-within_minutes // (24 * 60))
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        upsert_latest(batch, sink, ["run_id", "test_id"], ["landed_at", "status"])
-    return _start(joined, write, checkpoint, available_now)
+        spark = batch.sparkSession
+        runs = (completions(batch.filter(F.col("kind") == "event").select("event.*"))
+                .select("run_id", "job_id", "finished_at").filter("finished_at is not null").distinct())
+        landed = (batch.filter(F.col("kind") == "result").select("result.run_id", "result.test_id", "result.status", "result.landed_at")
+                  .filter("run_id is not null and landed_at is not null").distinct())
+        # A batch that is replayed after a crash stores its rows again, which changes no distinct row.
+        runs.withColumn("day", F.to_date("finished_at")).write.mode("append").partitionBy("day").parquet(runs_path)
+        landed.withColumn("day", F.to_date("landed_at")).write.mode("append").partitionBy("day").parquet(results_path)
+        known_results = _of_days(spark, results_path, runs, "finished_at", 0, span, result_schema).distinct()
+        known_runs = _of_days(spark, runs_path, landed, "landed_at", span, 0, run_schema).distinct()
+        attached = attach_results(runs, known_results, within_minutes).unionByName(attach_results(known_runs, landed, within_minutes))
+        upsert_latest(attached, sink, ["run_id", "test_id"], ["landed_at", "status"])
+    return _start(_tagged_union(events, results), write, checkpoint, available_now)
 
 
 def _ddl(df: DataFrame) -> str:

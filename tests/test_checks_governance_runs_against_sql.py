@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_compare import assert_same_rows, duck
 from creditlake.plans import checks, checks_sql, governance, governance_sql, runs, runs_sql
 from creditlake.plans import sources as source_jobs
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_compare import assert_same_rows, duck
 from test_checks_governance_runs_against_sql import CASES as QUALITY_CASES
 from test_risk_against_sql import CASES as RISK_CASES
 
