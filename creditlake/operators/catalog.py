@@ -9,6 +9,7 @@ join nor a shuffle and scales with the catalog alone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -226,3 +227,42 @@ def attestation(catalog: DataFrame, coverage: float = 0.8) -> DataFrame:
 def capture(catalog: DataFrame, captured_on: dt.date) -> DataFrame:
     """The catalog rows of one capture date."""
     return catalog.filter(F.col("captured_on") == F.lit(captured_on))
+
+
+def change_impact(declared: DataFrame, observed: DataFrame) -> DataFrame:
+    """Tables that changed between two captures and all tables built from them, with the references that break.
+
+    ``hops`` is the fewest dependency steps to a changed table. Each round takes the tables one
+    step further that were not reached before, so dependency cycles end by themselves.
+    """
+    table = ["env", "table_name"]
+    old, new = declared.select(*table).distinct(), observed.select(*table).distinct()
+    changed = (schema_drift(declared, observed).select(*table).unionByName(old.join(new, table, "left_anti"))
+               .unionByName(new.join(old, table, "left_anti")).distinct())
+    uses = cut_lineage(observed.filter("upstream_table is not null").select(*table, "upstream_table").distinct())
+    reached = frontier = cut_lineage(changed.withColumn("hops", F.lit(0)))
+    while not frontier.isEmpty():
+        built = frontier.select("env", F.col("table_name").alias("upstream_table"), (F.col("hops") + 1).alias("hops"))
+        frontier = cut_lineage(uses.join(built, ["env", "upstream_table"]).select(*table, "hops").distinct().join(reached, table, "left_anti"))
+        reached = cut_lineage(reached.unionByName(frontier))
+    columns = observed.select("env", F.col("table_name").alias("upstream_table"), F.col("column_name").alias("upstream_column"))
+    broken = (observed.filter("upstream_table is not null").select(*table, "upstream_table", "upstream_column")
+              .join(columns, ["env", "upstream_table", "upstream_column"], "left_anti").groupBy(*table).count())
+    return (reached.join(new, table, "left_semi").join(broken, table, "left")
+            .select(*table, "hops", F.coalesce("count", F.lit(0)).alias("broken_columns")))
+
+
+def capture_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table as it is stored: position, name, type, row count and nulls.
+
+    Each table is scanned once, for counts alone.
+    """
+    found = None
+    for name, df in tables.items():
+        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(i).alias("ordinal"), F.lit(f.name).alias("column_name"),
+                            F.lit(f.dataType.simpleString()).alias("data_type"), F.col("n").alias("row_count"),
+                            (F.col("n") - F.col(f"n{i}")).alias("null_count")) for i, f in enumerate(df.schema.fields, 1)]
+        counts = df.agg(F.count(F.lit(1)).alias("n"), *[F.count(F.col(f"`{f.name}`")).alias(f"n{i}") for i, f in enumerate(df.schema.fields, 1)])
+        part = counts.select(F.inline(F.array(*columns)))
+        found = part if found is None else found.unionByName(part)
+    return found

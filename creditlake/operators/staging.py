@@ -5,11 +5,11 @@ key, the row with the latest ``loaded_at``. Two differing rows sharing that
 latest time are a conflict nobody can resolve, so the key is quarantined
 rather than guessed. Exact repeats never conflict.
 
-The whole decision is one aggregation per key: ``max`` of (load time, row)
-and ``min`` of (negated load time, row). Both pick a latest row; they differ
-only when the latest rows differ. Both are map-side combined, so neither a hot
-key nor a large group of identical copies concentrates rows in one task, and
-no join back to the raw table is needed.
+The whole decision is one aggregation per key: the latest row, and the highest
+and lowest hash among the rows of that time, which differ only when the rows do.
+It is combined before the shuffle, so neither a hot key nor a large group of
+identical copies concentrates rows in one task, and no join back to the raw
+table is needed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlake.functions.latest import differing_latest, latest_row
 from creditlake.sources.schemas import CUSTOMERS, LOAN_PAYMENTS, LOANS
 
 #: Accepted values of the enumerated source columns.
@@ -61,17 +62,11 @@ def stage_latest(
     load time comes before all rules.
     """
     cols = raw.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    latest_last = F.coalesce(-F.unix_micros(F.col(order_by)), F.lit(2**62))
     per_key = (
         raw.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            F.max(F.struct(F.col(order_by).alias("o"), row.alias("r"))).alias("hi"),
-            F.min(F.struct(latest_last.alias("o"), row.alias("r"))).alias("lo"),
-        )
-        .select(F.col("hi.r").alias("r"), (~F.col("hi.r").eqNullSafe(F.col("lo.r"))).alias("_conflict"))
-        .select("r.*", "_conflict")
+        .agg(*latest_row(cols, order_by))
+        .select("latest.r.*", differing_latest().alias("_conflict"))
     )
     cleaned = per_key.select(
         *[normalise.get(c, F.col(c)).alias(c) for c in cols],

@@ -17,6 +17,7 @@ from creditlake.operators.quality import TIERS
 from creditlake.session import warehouse_for
 from creditlake.sources import sinks
 from creditlake.sources.scan import SourceBook
+from creditlake.sources.schemas import SOURCES
 
 #: The two catalog captures of the sample lake: the declared and the observed schemas.
 DECLARED_ON = dt.date(2025, 6, 29)
@@ -183,3 +184,25 @@ def column_sensitivity_judgment(spark: SparkSession, root: str, on: dt.date = OB
               .when(aggregate, F.lit("aggregate grain")).otherwise(F.lit("row-level grain")))
     return rows.select("env", "table_name", "column_name", "classification",
                        proposed.alias("proposed_classification"), reason.alias("reason"))
+
+
+def change_impact(spark: SparkSession, root: str, declared_on: dt.date = DECLARED_ON, observed_on: dt.date = OBSERVED_ON) -> DataFrame:
+    """Tables changed since the last capture and all tables built from them."""
+    return catalog.change_impact(_catalog(spark, root, declared_on), _catalog(spark, root, observed_on))
+
+
+def catalog_capture(spark: SparkSession, root: str, on: dt.date = OBSERVED_ON, env: str = "prod") -> DataFrame:
+    """Capture the columns of the live tables, store them by date, and report where they differ from the declared ones.
+
+    The capture goes to ``column_captures``, a partition per date that ``schema_drift`` can compare with
+    another; its drift from the declared schemas goes to ``declared_drift``.
+    """
+    book, wh = SourceBook(root), warehouse_for(spark, root)
+    captured = catalog.capture_tables({t: spark.read.parquet(book.path(t)) for t in sorted(SOURCES)})
+    path = wh.path("column_captures")
+    sinks.insert_overwrite(captured.withColumns({"captured_on": F.lit(on), "env": F.lit(env)}), path, ["captured_on"])
+    stored = spark.read.parquet(path).filter(F.col("captured_on") == F.lit(on))
+    declared = spark.createDataFrame([(env, t, i, f.name, f.dataType.simpleString()) for t, s in SOURCES.items() for i, f in enumerate(s.fields, 1)],
+                                     "env string, table_name string, ordinal int, column_name string, data_type string")
+    sinks.materialize(catalog.schema_drift(declared, stored), wh.path("declared_drift"))
+    return stored.select("table_name", "ordinal", "column_name", "data_type", "row_count", "null_count")

@@ -175,3 +175,16 @@ SELECT customer_id,
   CAST(NULL AS DATE) AS date_of_birth, gender, nationality,
   CASE WHEN ip_address IS NOT NULL THEN '********' END AS ip_address, notes
 FROM customer_contacts"""
+
+CHANGE_IMPACT = "WITH RECURSIVE " + _DRIFT + """,
+changed AS (SELECT env, table_name FROM drift
+            UNION (SELECT env, table_name FROM d EXCEPT SELECT env, table_name FROM o)
+            UNION (SELECT env, table_name FROM o EXCEPT SELECT env, table_name FROM d)),
+uses AS (SELECT DISTINCT env, table_name, upstream_table FROM o WHERE upstream_table IS NOT NULL),
+reached AS (SELECT env, table_name, 0 AS hops FROM changed
+            UNION SELECT u.env, u.table_name, r.hops + 1 FROM uses u JOIN reached r ON r.env = u.env AND r.table_name = u.upstream_table
+            WHERE r.hops < 50)
+SELECT r.env, r.table_name, min(r.hops) AS hops,
+       (SELECT count(*) FROM o x WHERE x.env = r.env AND x.table_name = r.table_name AND x.upstream_table IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM o y WHERE y.env = x.env AND y.table_name = x.upstream_table AND y.column_name = x.upstream_column)) AS broken_columns
+FROM reached r WHERE (r.env, r.table_name) IN (SELECT (env, table_name) FROM o) GROUP BY r.env, r.table_name"""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import marts, metrics, reports, staging
+from creditlake.operators import committee, marts, metrics, reports, staging
 from creditlake.plans.book import AS_OF, SAMPLE_LOANS, SNAPSHOT_SCHEMA, LoanBook, month_end_history
 from creditlake.session import warehouse_for
 from creditlake.sources import sinks
@@ -235,3 +235,16 @@ def metric_drift(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
             .join(bands, "loan_id", "left")
             .join(book.customers.select("customer_id", "segment"), "customer_id", "left"))
     return metrics.metric_drift(rows)
+
+
+def risk_committee_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
+    """The risk committee's monthly report: six metrics overall and by segment, product and branch."""
+    book, dates = LoanBook(spark, root), month_end_history(as_of, months)
+    return committee.risk_committee_report(book.backfill(dates), book.provision_rates, book.payment_fact(), book.customers, dates)
+
+
+def realized_lgd(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Loss given default from what was collected after default, beside the fixed proxy rate."""
+    book = LoanBook(spark, root)
+    return committee.realized_lgd(book.non_orphan_loans, book.payments, book.raw("loan_status_history"),
+                                  book.raw("loan_recoveries"), book.lgd_rates, as_of)

@@ -372,3 +372,50 @@ SELECT dimension, groups, total_exposure,
        CASE WHEN total_exposure <> 0 THEN squares / (CAST(total_exposure AS DOUBLE) * CAST(total_exposure AS DOUBLE))
        END AS hhi
 FROM g""")
+
+RISK_COMMITTEE_REPORT = statement("""
+, priced AS (
+  SELECT h.*, h.outstanding_balance * coalesce(o.rate, d.rate) AS provision
+  FROM history h
+  LEFT JOIN provision_rates o ON o.delinquency_bucket = h.delinquency_bucket AND o.product_type = h.product_type
+  LEFT JOIN provision_rates d ON d.delinquency_bucket = h.delinquency_bucket AND d.product_type IS NULL),
+rows_of_both AS (
+  SELECT snapshot_date AS month_end, segment, product_type, branch_id, outstanding_balance AS bal,
+         CASE WHEN delinquency_bucket = 'over_90' THEN outstanding_balance END AS npl, provision,
+         delinquency_bucket IN ('31_60', '61_90') AS at_risk, NULL AS paid, NULL AS due
+  FROM priced
+  UNION ALL
+  SELECT last_day(f.due_date), c.segment, f.product_type, c.branch_id, NULL, NULL, NULL, false, f.amount_paid, f.amount_due
+  FROM fact f LEFT JOIN stg_customers c USING (customer_id)
+  WHERE f.days_past_due > 0 AND last_day(f.due_date) BETWEEN DATE '2024-07-31' AND DATE '2025-06-30'),
+by_dimension AS (
+  SELECT month_end, 'all' AS dimension, NULL AS dimension_value, * EXCLUDE (month_end) FROM rows_of_both
+  UNION ALL SELECT month_end, 'segment', segment, * EXCLUDE (month_end) FROM rows_of_both
+  UNION ALL SELECT month_end, 'product_type', product_type, * EXCLUDE (month_end) FROM rows_of_both
+  UNION ALL SELECT month_end, 'branch_id', branch_id, * EXCLUDE (month_end) FROM rows_of_both)
+SELECT month_end, dimension, dimension_value, coalesce(sum(bal), 0) AS total_exposure_ead,
+       CAST(coalesce(sum(npl), 0) AS DOUBLE) / nullif(CAST(sum(bal) AS DOUBLE), 0) AS npl_ratio,
+       CAST(coalesce(sum(provision), 0) AS DOUBLE) / nullif(CAST(sum(bal) AS DOUBLE), 0) AS provision_coverage_ratio,
+       count_if(at_risk) AS loans_at_risk_count, coalesce(sum(CASE WHEN at_risk THEN bal END), 0) AS loans_at_risk_balance,
+       CAST(coalesce(sum(paid), 0) AS DOUBLE) / nullif(CAST(sum(due) AS DOUBLE), 0) AS recovery_rate
+FROM by_dimension GROUP BY month_end, dimension, dimension_value""", history=True)
+
+REALIZED_LGD = statement("""
+, defaults AS (
+  SELECT loan_id, effective_date AS defaulted_on, outstanding_balance AS exposure FROM loan_status_history
+  WHERE lower(trim(loan_status)) = 'defaulted'
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY effective_date, change_id) = 1),
+chosen AS (
+  SELECT k.loan_id, k.product_type, d.defaulted_on, d.exposure FROM kept k JOIN defaults d USING (loan_id)
+  WHERE d.defaulted_on <= DATE '2025-06-30' AND d.exposure > 0),
+money AS (
+  SELECT loan_id, payment_date AS paid_on, amount_paid AS amount FROM stg_payments
+  UNION ALL SELECT loan_id, recovery_date, amount FROM (SELECT DISTINCT * FROM loan_recoveries)),
+collected AS (
+  SELECT c.loan_id, sum(m.amount) AS recovered FROM chosen c JOIN money m USING (loan_id)
+  WHERE m.paid_on BETWEEN c.defaulted_on AND DATE '2025-06-30' GROUP BY c.loan_id)
+SELECT c.product_type, CAST(date_trunc('quarter', c.defaulted_on) AS DATE) AS default_quarter, count(*) AS loan_count,
+       sum(c.exposure) AS exposure, coalesce(sum(x.recovered), 0) AS recovered,
+       1 - CAST(coalesce(sum(x.recovered), 0) AS DOUBLE) / CAST(sum(c.exposure) AS DOUBLE) AS realized_lgd, max(l.lgd_rate) AS proxy_lgd
+FROM chosen c LEFT JOIN collected x USING (loan_id) LEFT JOIN lgd_rates l ON l.product_type = c.product_type
+GROUP BY 1, 2""")

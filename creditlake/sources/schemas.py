@@ -137,6 +137,24 @@ COLUMN_CATALOG = _schema(
 )
 
 #: Declared schema of every table the library reads, by table name.
+LOAN_STATUS_HISTORY = _schema(
+    ("change_id", T.LongType()),
+    ("loan_id", T.StringType()),
+    ("effective_date", T.DateType()),
+    ("loan_status", T.StringType()),
+    ("outstanding_balance", MONEY),
+    ("loaded_at", T.TimestampType()),
+)
+
+LOAN_RECOVERIES = _schema(
+    ("recovery_id", T.LongType()),
+    ("loan_id", T.StringType()),
+    ("recovery_date", T.DateType()),
+    ("amount", MONEY),
+    ("channel", T.StringType()),
+    ("loaded_at", T.TimestampType()),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "loans": LOANS,
     "loan_payments": LOAN_PAYMENTS,
@@ -148,6 +166,8 @@ SOURCES: dict[str, T.StructType] = {
     "run_events": RUN_EVENTS,
     "test_results": TEST_RESULTS,
     "column_catalog": COLUMN_CATALOG,
+    "loan_status_history": LOAN_STATUS_HISTORY,
+    "loan_recoveries": LOAN_RECOVERIES,
 }
 
 #: Sources whose rows carry a ``loaded_at`` load time (seeds and branches do not).

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.functions.latest import differing_latest, latest_row
 from creditlake.sources.scan import SchemaMismatchError, check_schema
 
 
@@ -118,15 +119,9 @@ def latest_by_key(batch: DataFrame, keys: Sequence[str], order_by: str) -> DataF
     key holding a large share of the rows does not load one task.
     """
     cols = batch.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    never_null = F.coalesce(-F.unix_micros(F.col(order_by)), F.lit(2**62))
-    agg = batch.groupBy(*keys).agg(
-        F.max(F.struct(F.col(order_by).alias("o"), row.alias("r"))).alias("hi"),
-        F.min(F.struct(never_null.alias("o"), row.alias("r"))).alias("lo"),
-    )
-    checked = agg.select(
-        "hi.r",
-        (~F.col("hi.r").eqNullSafe(F.col("lo.r"))).alias("conflict"),
+    checked = batch.groupBy(*keys).agg(*latest_row(cols, order_by)).select(
+        F.col("latest.r").alias("r"),
+        differing_latest().alias("conflict"),
         *[F.col(k).isNull().alias(f"_null_{k}") for k in keys],
     )
     problems = checked.agg(

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("branches", "provision_rates", "lgd_rates", "customers", "loans", "loan_payments", "customer_contacts",
-          "run_events", "test_results", "column_catalog")
+          "run_events", "test_results", "column_catalog", "loan_status_history", "loan_recoveries")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

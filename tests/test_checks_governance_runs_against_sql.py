@@ -9,6 +9,7 @@ from creditlake.plans import checks, checks_sql, governance, governance_sql, run
 from creditlake.plans import sources as source_jobs
 
 CASES = [
+    ("change_impact", governance.change_impact, governance_sql.CHANGE_IMPACT),
     ("check_not_null", checks.check_not_null, checks_sql.CHECK_NOT_NULL),
     ("check_unique", checks.check_unique, checks_sql.CHECK_UNIQUE),
     ("check_relationships", checks.check_relationships, checks_sql.CHECK_RELATIONSHIPS),

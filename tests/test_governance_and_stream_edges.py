@@ -72,3 +72,13 @@ def test_a_completion_ten_days_late_still_gets_its_results(spark, tmp_path):
     deliver(1, [event(1, noon, late), event(2, late, late + minute)], [result(1, noon + 2 * minute, "fail")])
     got = {(r["run_id"], r["test_id"], r["status"]) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
     assert got == {(1, "t", "fail"), (2, "t", "pass")}
+
+
+def test_a_retyped_column_shows_up_between_captures_of_live_tables(spark):
+    before = spark.createDataFrame([(1, "x"), (2, None)], "id int, Name string")
+    after = before.selectExpr("cast(id as bigint) id", "Name", "1.5 extra")
+    captured = [catalog.capture_tables({"t": df, "empty": before.limit(0)}).withColumn("env", F.lit("prod")) for df in (before, after)]
+    rows = {(r["table_name"], r["column_name"]): (r["ordinal"], r["data_type"], r["row_count"], r["null_count"]) for r in captured[0].collect()}
+    assert rows == {("t", "id"): (1, "int", 2, 0), ("t", "Name"): (2, "string", 2, 1), ("empty", "id"): (1, "int", 0, 0), ("empty", "Name"): (2, "string", 0, 0)}
+    drift = {(r["change"], r["column_name"]) for r in catalog.schema_drift(*captured).collect()}
+    assert drift == {("retyped", "id"), ("added", "extra")}

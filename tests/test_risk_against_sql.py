@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
-
 from table_compare import assert_same_rows, duck
+
 from creditlake.plans import nightly, risk, risk_sql
 from creditlake.plans import sources as source_jobs
 
 CASES = [
+    ("risk_committee_report", risk.risk_committee_report, risk_sql.RISK_COMMITTEE_REPORT),
+    ("realized_lgd", risk.realized_lgd, risk_sql.REALIZED_LGD),
     ("staging_loans", risk.staging_loans, risk_sql.STAGING_LOANS),
     ("staging_loan_payments", risk.staging_loan_payments, risk_sql.STAGING_LOAN_PAYMENTS),
     ("staging_customers", risk.staging_customers, risk_sql.STAGING_CUSTOMERS),
