@@ -176,12 +176,15 @@ def test_column_sensitivity_judgment_follows_its_word_and_grain_rules(spark, sf0
     assert len(keys) == len(set(keys))
     for r in got:
         source = catalog_rows[(r["env"], r["table_name"], r["column_name"])]
-        words = set("".join(ch if ch.isalnum() or ch == "_" else " " for ch in
-                            (source["description"] or "").lower()).split())
+        spaced = "".join(f" {ch}" if ch.isupper() and before.islower() else ch for before, ch in
+                         zip(" " + r["column_name"], r["column_name"], strict=False))
+        words = set("".join(ch if ch.isalnum() else " " for ch in f"{spaced} {source['description'] or ''}".lower()).split())
         if words & set(governance.PERSONAL_WORDS):
             want = "pii"
         elif words & set(governance.CONFIDENTIAL_WORDS):
             want = "confidential"
+        elif words & set(governance.FREE_TEXT_WORDS) and source["data_type"] == "string":
+            want = "confidential"
         elif source["is_aggregate"]:
             want = "public"
         else:
