@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlake.operators import monitoring
 from creditlake.session import fresh_location
 from creditlake.sources.scan import SourceBook
-from creditlake.sources.sinks import table_exists
+from creditlake.sources.sinks import read_table, table_exists
 from creditlake.streaming import events as streams
 
 ALERT_SCHEMA = ("run_id bigint, job_id string, job_name string, run_status_code int, finished_at timestamp, "
@@ -55,7 +55,7 @@ def run_event_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sink table, or an empty frame of ``schema`` when the stream wrote nothing."""
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        return read_table(spark, path)
     return spark.createDataFrame([], schema)
 
 

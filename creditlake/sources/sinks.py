@@ -1,17 +1,15 @@
 """Writing tables: rebuilds, appends, upserts, delete-inserts and partition overwrites.
 
-Tables are plain Parquet folders. Spark cannot overwrite a folder it is reading,
-so rewrites go through a staging folder next to the target that this module
-creates and removes itself. Writes are single-writer and not atomic across the
-final copy: a crash between the two steps leaves the staging folder holding the
-complete new version, which a rerun rebuilds. Every check (null keys, schema
-changes, conflicting rows) runs before anything is written, so a refused batch
-changes nothing.
+Rebuilds, appends and partition overwrites keep a table as a plain Parquet folder.
+Upserts and delete-inserts, which read the table they replace, write its new rows
+once and then switch to them (see :mod:`creditlake.sources.versions`); read such
+tables with :func:`read_table`. Every check (null keys, schema changes,
+conflicting rows) runs before anything is written, so a refused batch changes
+nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.latest import differing_latest, latest_row
+from creditlake.sources import versions
 from creditlake.sources.scan import SchemaMismatchError, check_schema
+from creditlake.sources.versions import filesystem
 
 
 class MergeError(ValueError):
@@ -45,52 +45,20 @@ class Warehouse:
         return Warehouse(self.root, self.prefix, env)
 
 
-def filesystem(spark: SparkSession, path: str):
-    """Hadoop file system and path object of ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder or file that holds something."""
+    """True when ``path`` is a file or a folder that holds something besides rows never switched to."""
     fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return False
-    return not fs.getFileStatus(hpath).isDirectory() or len(fs.listStatus(hpath)) > 0
+    if not fs.getFileStatus(hpath).isDirectory():
+        return True
+    plain = [f for f in fs.listStatus(hpath) if f.getPath().getName() not in ("_rows", "_versions")]
+    return bool(plain) or versions.current(spark, path) is not None
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    fs, hpath = filesystem(spark, path)
-    fs.delete(hpath, True)
-
-
-def _rewrite(spark: SparkSession, result: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``result``, which may read ``path`` itself."""
-    staging = f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex}"
-    writer = result.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    _remove_own(spark, staging)
-    return spark.read.parquet(path)
-
-
-def rewrite(spark: SparkSession, result: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``result`` (which may be derived from it)."""
-    return _rewrite(spark, result, path, partition_by)
-
-
-def delete_insert_keys(target: DataFrame, rows: DataFrame, key_rows: DataFrame, keys: Sequence[str],
-                       path: str) -> DataFrame:
-    """Drop target rows whose key is in ``key_rows``, add ``rows``, and write the result to ``path``."""
-    kept = target.join(key_rows.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
-    return _rewrite(target.sparkSession, kept.unionByName(rows.select(*target.columns)), path)
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of a table written by any function of this module."""
+    return versions.read(spark, path)
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -102,9 +70,16 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def _refuse_versions(spark: SparkSession, path: str) -> None:
+    """Files added to the folder of a table with versions would never be read."""
+    if versions.current(spark, path) is not None:
+        raise ValueError(f"{path} is kept by upserts; append to it or overwrite its partitions by key instead")
+
+
 def append(df: DataFrame, path: str) -> DataFrame:
     """Add every row of ``df`` to the table at ``path`` (created when missing); no key matching."""
     spark = df.sparkSession
+    _refuse_versions(spark, path)
     if table_exists(spark, path):
         check_schema(spark.read.parquet(path).schema, df.schema, path)
     df.write.mode("append").parquet(path)
@@ -144,41 +119,42 @@ def merge(batch: DataFrame, path: str, keys: Sequence[str], order_by: str) -> Da
     spark = batch.sparkSession
     latest = latest_by_key(batch, keys, order_by)
     if not table_exists(spark, path):
-        return materialize(latest, path)
-    target = spark.read.parquet(path)
+        return versions.replace(latest, path)
+    target = read_table(spark, path)
     try:
         check_schema(target.schema, batch.schema, path)
     except SchemaMismatchError as err:
         raise MergeError(str(err)) from err
     kept = target.join(latest.select(*keys), list(keys), "left_anti").select(*target.columns)
-    return _rewrite(spark, kept.unionByName(latest.select(*target.columns)), path)
+    return versions.replace(kept.unionByName(latest.select(*target.columns)), path)
 
 
 def delete_insert(batch: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Drop every target row whose key occurs in ``batch``, then add the whole batch."""
     spark = batch.sparkSession
     if not table_exists(spark, path):
-        return materialize(batch, path)
-    target = spark.read.parquet(path)
+        return versions.replace(batch, path)
+    target = read_table(spark, path)
     check_schema(target.schema, batch.schema, path)
     batch_keys = batch.select(*keys).distinct()
     kept = target.join(batch_keys, list(keys), "left_anti").select(*target.columns)
-    return _rewrite(spark, kept.unionByName(batch.select(*target.columns)), path)
+    return versions.replace(kept.unionByName(batch.select(*target.columns)), path)
 
 
 def replace_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Replace the target rows of every key in ``rows`` by ``rows`` (one row per key expected)."""
     spark = rows.sparkSession
     if not table_exists(spark, path):
-        return materialize(rows, path)
-    target = spark.read.parquet(path)
+        return versions.replace(rows, path)
+    target = read_table(spark, path)
     kept = target.join(rows.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
-    return _rewrite(spark, kept.unionByName(rows.select(*target.columns)), path)
+    return versions.replace(kept.unionByName(rows.select(*target.columns)), path)
 
 
 def insert_overwrite(batch: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions present in ``batch``; other partitions stay untouched."""
     spark = batch.sparkSession
+    _refuse_versions(spark, path)
     (batch.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

@@ -1,0 +1,111 @@
+"""Tables whose rows are replaced in one step, whole or by part.
+
+New rows go to a folder of their own. A small version file, written last, then
+names the folder of every part of the table, so a reader sees the old rows or
+the new ones and never a mix, and parts that a write doesn't touch keep their
+files. Folders of earlier versions stay for readers that still use them; remove
+what no recent version names when storage matters. One writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Name of the part that holds all rows of a table without parts.
+WHOLE = "all"
+_PART = "table_part"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its columns and the folder of each part."""
+
+    number: int
+    schema: StructType
+    folders: dict[str, str]
+
+
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system and path object of ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def current(spark: SparkSession, path: str) -> Version | None:
+    """The table's latest version; None for a missing table and for a plain Parquet folder."""
+    fs, folder = filesystem(spark, f"{path.rstrip('/')}/_versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")]
+    if not numbers:
+        return None
+    stream = fs.open(filesystem(spark, f"{path.rstrip('/')}/_versions/{max(numbers):010d}.json")[1])
+    try:
+        stored = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return Version(max(numbers), StructType.fromJson(stored["schema"]), stored["folders"])
+
+
+def read(spark: SparkSession, path: str, parts: Collection[str] | None = None) -> DataFrame:
+    """The table's rows, or those of some parts; a plain Parquet folder is read as it is."""
+    version = current(spark, path)
+    if version is None:
+        return spark.read.parquet(path)
+    folders = [f"{path.rstrip('/')}/{f}" for p, f in sorted(version.folders.items()) if parts is None or p in parts]
+    return spark.read.schema(version.schema).parquet(*folders) if folders else spark.createDataFrame([], version.schema)
+
+
+def replace(rows: DataFrame, path: str, part: Column | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+    """Make ``rows`` the content of the table, or of ``parts`` alone; returns the table.
+
+    ``part`` names the part of each row (a string that can stand in a folder name). A part in ``parts``
+    without rows becomes empty; parts not in it must get none. ``rows`` may read the table itself.
+    """
+    spark = rows.sparkSession
+    before = current(spark, path)
+    if parts is not None and before is None:
+        raise ValueError(f"{path} has no parts to replace")
+    root, folder = path.rstrip("/"), f"_rows/{uuid.uuid4().hex}"
+    if part is None:
+        rows.write.parquet(f"{root}/{folder}")
+        written = {WHOLE: folder}
+    else:
+        # Rebalancing gives each part few files, and several to a part that holds very many rows.
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{root}/{folder}")
+        fs, hpath = filesystem(spark, f"{root}/{folder}")
+        names = [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()]
+        written = {n.removeprefix(f"{_PART}="): f"{folder}/{n}" for n in names}
+    kept = {}
+    if parts is not None:
+        replaced = set(parts)
+        if strange := set(written) - replaced:
+            raise ValueError(f"rows belong to parts that are not replaced: {sorted(strange)}")
+        kept = {p: f for p, f in before.folders.items() if p not in replaced}
+    _publish(spark, root, (before.number if before else 0) + 1, rows.schema, kept | written)
+    return read(spark, path)
+
+
+def _publish(spark: SparkSession, root: str, number: int, schema: StructType, folders: dict[str, str]) -> None:
+    """Write the version file under another name and rename it, so that it is never seen half written."""
+    fs, final = filesystem(spark, f"{root}/_versions/{number:010d}.json")
+    draft = filesystem(spark, f"{root}/_versions/.{number:010d}-{uuid.uuid4().hex}")[1]
+    stream = fs.create(draft)
+    try:
+        stream.write(bytearray(json.dumps({"schema": schema.jsonValue(), "folders": folders}).encode()))
+    finally:
+        stream.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer published version {number} of {root} first")
+
+
+def month_part(date: str) -> Column:
+    """Part name of a row by the month of a date column; rows without a date share one part."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("undated"))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.operators.monitoring import COMPLETED, SUCCESS, event_fields, parsed
 from creditlake.sources.schemas import RUN_EVENTS, TEST_RESULTS
-from creditlake.sources.sinks import filesystem, replace_keys, table_exists
+from creditlake.sources.sinks import filesystem, read_table, replace_keys, table_exists
 
 #: How long after a run finishes its test results may land and still attach to it.
 ATTACH_WITHIN_MINUTES = 15
@@ -69,7 +69,7 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     cols = batch.columns
     rows = batch
     if table_exists(spark, path):
-        old = spark.read.parquet(path).join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*cols)
+        old = read_table(spark, path).join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*cols)
         rows = old.select(*cols).unionByName(batch)
     best = (rows.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in order],
                                                    F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("m"))

@@ -12,6 +12,7 @@ from creditlake.operators import catalog, monitoring, quality
 from creditlake.plans.checks import LOANS_CONTRACT
 from creditlake.sources.scan import SchemaMismatchError, read_declared
 from creditlake.sources.schemas import RUN_EVENTS, TEST_RESULTS
+from creditlake.sources.sinks import read_table
 from creditlake.streaming import events as streams
 
 DAY = dt.date(2025, 6, 30)
@@ -70,7 +71,7 @@ def test_a_completion_ten_days_late_still_gets_its_results(spark, tmp_path):
     minute, late = dt.timedelta(minutes=1), noon + dt.timedelta(days=10)
     deliver(0, [event(2, late, late)], [result(1, noon + minute), result(2, late + minute), result(2, late + 20 * minute, "fail")])
     deliver(1, [event(1, noon, late), event(2, late, late + minute)], [result(1, noon + 2 * minute, "fail")])
-    got = {(r["run_id"], r["test_id"], r["status"]) for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    got = {(r["run_id"], r["test_id"], r["status"]) for r in read_table(spark, str(tmp_path / "sink")).collect()}
     assert got == {(1, "t", "fail"), (2, "t", "pass")}
 
 

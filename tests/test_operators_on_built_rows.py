@@ -102,7 +102,7 @@ def test_merge_creates_the_target_is_idempotent_and_refuses_a_schema_change(spar
     wider = spark.createDataFrame([("d", t1, 4, "x")], "k string, loaded_at timestamp, v int, extra string")
     with pytest.raises(sinks.MergeError):
         sinks.merge(wider, path, ["k"], "loaded_at")
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == once
+    assert sorted(tuple(r) for r in sinks.read_table(spark, path).collect()) == once
 
 
 def _python_diff(old, new):

@@ -1,0 +1,92 @@
+"""Tables replaced by part: what a write leaves alone, and what a crash leaves readable."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from creditlake.plans import incremental
+from creditlake.sources import sinks, versions
+from creditlake.sources.schemas import CUSTOMERS, LOAN_PAYMENTS, LOANS
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_other_parts_keep_their_files(spark, tmp_path):
+    path = str(tmp_path / "t")
+    versions.replace(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "p string, v int"), path, F.col("p"))
+    before = versions.current(spark, path).folders
+    # The new rows come from the table itself; part b becomes empty.
+    versions.replace(versions.read(spark, path, ["a"]).withColumn("v", F.col("v") + 10), path, F.col("p"), ["a", "b"])
+    after = versions.current(spark, path).folders
+    assert set(after) == {"a", "c"} and after["c"] == before["c"] and after["a"] != before["a"]
+    assert rows_of(sinks.read_table(spark, path)) == [("a", 11), ("c", 3)]
+    with pytest.raises(ValueError):
+        versions.replace(spark.createDataFrame([("c", 9)], "p string, v int"), path, F.col("p"), ["a"])
+    assert rows_of(sinks.read_table(spark, path)) == [("a", 11), ("c", 3)]
+    versions.replace(spark.createDataFrame([], "p string, v int"), path, F.col("p"))
+    assert sinks.table_exists(spark, path) and rows_of(sinks.read_table(spark, path)) == []
+
+
+def test_a_crash_before_the_switch_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    schema = "k string, v int, at timestamp"
+    monday, tuesday = dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)
+    fail = lambda *_: (_ for _ in ()).throw(OSError("stopped"))
+    with monkeypatch.context() as m:
+        m.setattr(versions, "_publish", fail)
+        with pytest.raises(OSError):
+            sinks.merge(spark.createDataFrame([("a", 1, monday)], schema), path, ["k"], "at")
+        assert not sinks.table_exists(spark, path)
+    sinks.merge(spark.createDataFrame([("a", 1, monday), ("b", 1, monday)], schema), path, ["k"], "at")
+    change = spark.createDataFrame([("a", 2, tuesday)], schema)
+    with monkeypatch.context() as m:
+        m.setattr(versions, "_publish", fail)
+        with pytest.raises(OSError):
+            sinks.merge(change, path, ["k"], "at")
+        assert rows_of(sinks.read_table(spark, path).select("k", "v")) == [("a", 1), ("b", 1)]
+    assert rows_of(sinks.merge(change, path, ["k"], "at").select("k", "v")) == [("a", 2), ("b", 1)]
+    with pytest.raises(ValueError):
+        sinks.append(change, path)
+
+
+def table(spark, schema, *rows):
+    """Rows given by some of their columns; the others are null."""
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+
+def test_daily_load_moves_payments_and_follows_loans(spark, tmp_path, monkeypatch):
+    staged, fact = str(tmp_path / "staged"), str(tmp_path / "fact")
+    day = lambda n: dt.datetime(2025, 6, n, tzinfo=dt.timezone.utc)
+    pay = lambda key, loan, month, n: {"payment_id": key, "loan_id": loan, "due_date": dt.date(2025, month, 5), "amount_due": Decimal(1), "payment_status": "paid", "loaded_at": day(n)}
+    loan = lambda key, customer, n: {"loan_id": key, "customer_id": customer, "product_type": "mortgage", "loan_status": "active", "loaded_at": day(n)}
+    customer = lambda key, n: {"customer_id": key, "customer_type": "individual", "loaded_at": day(n)}
+
+    def load(payments, loans, customers):
+        out = incremental.load_payment_fact(spark, table(spark, LOAN_PAYMENTS, *payments), table(spark, LOANS, *loans), table(spark, CUSTOMERS, *customers), staged, fact)
+        return rows_of(out.select("payment_id", "customer_id", F.month("due_date")))
+
+    payments = [pay("p1", "l1", 1, 1), pay("p2", "l1", 2, 1), pay("p3", "l2", 3, 1), pay("p4", "l1", 4, 1)]
+    loans, customers = [loan("l1", "c1", 1), loan("l2", "c2", 1)], [customer("c1", 1)]
+    assert load(payments, loans, customers) == [("p1", "c1", 1), ("p2", "c1", 2), ("p4", "c1", 4)]
+    untouched = versions.current(spark, fact).folders["2025-04"]
+
+    # p1 moves to May, which empties January; the run stops once the staged table is switched.
+    payments.append(pay("p1", "l1", 5, 2))
+    publish = versions._publish
+    with monkeypatch.context() as m:
+        m.setattr(versions, "_publish", lambda s, root, *rest: publish(s, root, *rest) if root == staged else (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            load(payments, loans, customers)
+    for _ in range(2):  # a repeated day changes nothing
+        assert load(payments, loans, customers) == [("p1", "c1", 5), ("p2", "c1", 2), ("p4", "c1", 4)]
+    assert versions.current(spark, fact).folders["2025-04"] == untouched
+
+    # The missing customer arrives, without any new payment.
+    customers.append(customer("c2", 3))
+    assert load(payments, loans, customers) == [("p1", "c1", 5), ("p2", "c1", 2), ("p3", "c2", 3), ("p4", "c1", 4)]
