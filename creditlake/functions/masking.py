@@ -66,6 +66,11 @@ def mask_address(c: Column) -> Column:
             .otherwise(F.lit(HIDDEN)))
 
 
+def pseudonym(c: Column, salt: str) -> Column:
+    """SHA-256 of the salt, a vertical bar and the value: equal values stay equal, so copies still join."""
+    return F.sha2(F.concat(F.lit(f"{salt}|"), c), 256)
+
+
 def mask_value(c: Column, pii_type: str | None, data_type: T.DataType) -> Column:
     """Mask of one column by its PII type; unknown types and non-text columns are hidden fully."""
     if not isinstance(data_type, T.StringType):

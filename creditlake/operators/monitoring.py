@@ -175,3 +175,34 @@ def sla_breaches(runs: DataFrame, max_seconds: float = 900, deadline_hour: int =
     return (prod.select("run_id", "job_id", "started_at", "finished_at", failed.alias("failed"),
                         too_long.alias("too_long"), late.alias("late"))
             .filter(F.col("failed") | F.col("too_long") | F.col("late")))
+
+
+def incidents(runs: DataFrame, results: DataFrame, environment: str = "Production") -> DataFrame:
+    """One row per incident: a maximal series of one job's consecutive failing runs in ``environment``.
+
+    Says when it opened and was resolved, and how many tests were broken in it that
+    the job's last run before it did not have broken. An open incident has no resolution.
+    """
+    runs = (runs.filter(F.col("job_id").isNotNull() & (F.col("environment") == environment))
+            .select("run_id", "job_id", "finished_at", F.coalesce(F.col("code") != SUCCESS, F.lit(True)).alias("failed")))
+    order, hour = [F.col("finished_at"), F.col("run_id")], hour_block(F.col("finished_at"))
+    numbered = ordinal_within(runs, ["job_id"], order, hour, "run_no")
+    fails = (ordinal_within(numbered.filter("failed"), ["job_id"], order, hour, "fail_no")
+             .withColumn("series", F.col("run_no") - F.col("fail_no")))
+    spans = fails.groupBy("job_id", "series").agg(
+        F.min(F.struct("run_no", "run_id", "finished_at")).alias("first"), F.max("run_no").alias("last_no"), F.count("*").alias("failed_runs"))
+    after = numbered.select("job_id", (F.col("run_no") - 1).alias("last_no"), F.col("finished_at").alias("resolved_at"))
+    before = numbered.select("job_id", (F.col("run_no") + 1).alias("first_no"), F.col("run_id").alias("before_id"))
+    spans = (spans.withColumn("first_no", F.col("first.run_no")).join(after, ["job_id", "last_no"], "left")
+             .join(before, ["job_id", "first_no"], "left"))
+
+    broken = results.filter(F.col("status").isin("fail", "error") & F.col("test_id").isNotNull()).select("run_id", "test_id").distinct()
+    during = fails.select("run_id", "job_id", "series").join(broken, "run_id").select("job_id", "series", "test_id").distinct()
+    already = (spans.select("job_id", "series", F.col("before_id").alias("run_id")).join(broken, "run_id")
+               .select("job_id", "series", "test_id"))
+    new = during.join(already, ["job_id", "series", "test_id"], "left_anti").groupBy("job_id", "series").agg(F.count("*").alias("new_broken_tests"))
+    opened = F.col("first.finished_at")
+    return (spans.join(new, ["job_id", "series"], "left")
+            .select("job_id", F.col("first.run_id").alias("first_run_id"), opened.alias("opened_at"), "resolved_at", "failed_runs",
+                    ((F.unix_micros("resolved_at") - F.unix_micros(opened)) / F.lit(3_600_000_000.0)).alias("hours_to_recover"),
+                    F.coalesce("new_broken_tests", F.lit(0)).cast("bigint").alias("new_broken_tests")))

@@ -35,6 +35,9 @@ CONTACT_TAGS = {
     "ip_address": "digital_id",
 }
 
+#: Columns that get pseudonyms in a copy for development.
+COPY_KEYS = ("customer_id", "loan_id", "account_id", "payment_id", "email")
+
 #: Lowest governance tier that requires the classification review.
 REVIEW_TIER = "standard"
 
@@ -123,6 +126,24 @@ def apply_masking(spark: SparkSession, root: str) -> DataFrame:
     return masking.apply_masking(_contacts(spark, root), CONTACT_TAGS)
 
 
+def dev_environment_copy(spark: SparkSession, root: str, salt: str = "dev-copy", env: str = "dev_copy") -> DataFrame:
+    """Copies customers, contacts, loans and payments into ``env`` without any real customer; returns the loans.
+
+    Ids, and e-mail addresses, become pseudonyms, so every join and every orphan stays as it was.
+    Other personal data is masked by its type, and free text, which may name people, is left out.
+    """
+    wh = warehouse_for(spark, root, env)
+    copies = {}
+    for table in ("customers", "customer_contacts", "loans", "loan_payments"):
+        rows = SourceBook(root).read(spark, table)
+        hidden = {c: masking.pseudonym(F.col(c), salt) for c in COPY_KEYS if c in rows.columns}
+        if table == "customer_contacts":
+            masked = masking.apply_masking(rows, {c: kind for c, kind in CONTACT_TAGS.items() if c not in hidden})
+            rows = masked.withColumn("notes", F.lit(None).cast("string"))
+        copies[table] = sinks.materialize(rows.withColumns(hidden), wh.path(table))
+    return copies["loans"]
+
+
 def classification_review(spark: SparkSession, root: str, tier: str = REVIEW_TIER, env: str = "dev",
                           on: dt.date = OBSERVED_ON) -> DataFrame:
     """The classification review: label, inherit, scan what stays unlabelled, report findings.

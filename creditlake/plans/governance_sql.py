@@ -176,6 +176,11 @@ SELECT customer_id,
   CASE WHEN ip_address IS NOT NULL THEN '********' END AS ip_address, notes
 FROM customer_contacts"""
 
+DEV_ENVIRONMENT_COPY = """
+SELECT * REPLACE (sha256('dev-copy|' || loan_id) AS loan_id, sha256('dev-copy|' || customer_id) AS customer_id,
+                  sha256('dev-copy|' || account_id) AS account_id)
+FROM loans"""
+
 CHANGE_IMPACT = "WITH RECURSIVE " + _DRIFT + """,
 changed AS (SELECT env, table_name FROM drift
             UNION (SELECT env, table_name FROM d EXCEPT SELECT env, table_name FROM o)

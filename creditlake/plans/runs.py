@@ -47,6 +47,11 @@ def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.sla_breaches(_runs(spark, root))
 
 
+def incident_log(spark: SparkSession, root: str) -> DataFrame:
+    """Series of failed production runs, with recovery time and the tests that newly broke."""
+    return monitoring.incidents(_runs(spark, root), SourceBook(root).read(spark, "test_results"))
+
+
 def run_event_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Webhook rows whose payload cannot be used."""
     return monitoring.parse_quarantine(_events(spark, root))

@@ -53,6 +53,25 @@ SELECT j.job_id, j.job_name, j.runs, j.failures, CAST(j.failures AS DOUBLE) / j.
        CAST(s.longest AS INTEGER) AS longest_failure_streak
 FROM j LEFT JOIN s ON s.job_id = j.job_id WHERE j.failures >= 3""")
 
+INCIDENT_LOG = _q(""",
+n AS (SELECT job_id, run_id, finished_at, coalesce(code <> 10, true) AS failed,
+             row_number() OVER w AS rn, lead(finished_at) OVER w AS next_at, lag(run_id) OVER w AS before_id
+      FROM runs WHERE job_id IS NOT NULL AND environment = 'Production'
+      WINDOW w AS (PARTITION BY job_id ORDER BY finished_at NULLS FIRST, run_id)),
+f AS (SELECT *, rn - row_number() OVER (PARTITION BY job_id ORDER BY rn) AS series FROM n WHERE failed),
+i AS (SELECT job_id, series, min(rn) AS first_rn, max(rn) AS last_rn, count(*) AS failed_runs FROM f GROUP BY 1, 2),
+s AS (SELECT i.*, a.run_id AS first_run_id, a.finished_at AS opened_at, a.before_id, b.next_at AS resolved_at
+      FROM i JOIN n a ON a.job_id = i.job_id AND a.rn = first_rn JOIN n b ON b.job_id = i.job_id AND b.rn = last_rn),
+broken AS (SELECT DISTINCT run_id, test_id FROM test_results WHERE status IN ('fail', 'error')),
+fresh AS (SELECT s.job_id, s.series, count(DISTINCT k.test_id) AS new_broken_tests
+          FROM s JOIN f ON f.job_id = s.job_id AND f.series = s.series JOIN broken k ON k.run_id = f.run_id
+          WHERE NOT EXISTS (SELECT 1 FROM broken o WHERE o.run_id = s.before_id AND o.test_id = k.test_id)
+          GROUP BY 1, 2)
+SELECT s.job_id, first_run_id, opened_at, resolved_at, failed_runs,
+       (epoch_us(resolved_at) - epoch_us(opened_at)) / 3600000000.0 AS hours_to_recover,
+       coalesce(new_broken_tests, 0) AS new_broken_tests
+FROM s LEFT JOIN fresh ON fresh.job_id = s.job_id AND fresh.series = s.series""")
+
 FLAKY_TESTS = """
 WITH r AS (SELECT DISTINCT * FROM test_results),
 c AS (SELECT *, status = 'pass' AS passing FROM r WHERE status IN ('pass', 'fail', 'warn')),

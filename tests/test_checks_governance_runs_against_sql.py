@@ -31,8 +31,10 @@ CASES = [
     ("quasi_identifier_risk", governance.quasi_identifier_risk, governance_sql.QUASI_IDENTIFIER_RISK),
     ("pii_value_scan", governance.pii_value_scan, governance_sql.PII_VALUE_SCAN),
     ("apply_masking", governance.apply_masking, governance_sql.APPLY_MASKING),
+    ("dev_environment_copy", governance.dev_environment_copy, governance_sql.DEV_ENVIRONMENT_COPY),
     ("run_event_parse_quarantine", runs.run_event_parse_quarantine, runs_sql.RUN_EVENT_PARSE_QUARANTINE),
     ("recurring_failures", runs.recurring_failures, runs_sql.RECURRING_FAILURES),
+    ("incident_log", runs.incident_log, runs_sql.INCIDENT_LOG),
     ("flaky_tests", runs.flaky_tests, runs_sql.FLAKY_TESTS),
     ("performance_degradation", runs.performance_degradation, runs_sql.PERFORMANCE_DEGRADATION),
     ("sla_breaches", runs.sla_breaches, runs_sql.SLA_BREACHES),
