@@ -2,8 +2,9 @@
 
 Documents with equal texts form a group that stays in one shard. Blocks of
 groups are partitioned in parallel; each block leaves a partial partition of one
-sum per shard. The partial partitions are then differenced in the same way: the
-two with the largest spread are joined in opposite order until one is left.
+sum per shard. The partial partitions are then differenced in the same way, so many
+at a time in each task, level by level: the two with the largest spread are joined
+in opposite order until one is left.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from creditlake.llm.common import cut_lineage, text_or_empty
 
 #: Groups that one task partitions.
 GROUPS_PER_BLOCK = 50_000
+#: Partial partitions that one task joins.
+BLOCKS_AT_ONCE = 2_000
 #: Ranges of documents in which the places within a shard are counted.
 SLOT_RANGES = 256
 
@@ -68,12 +71,33 @@ def _join_blocks(shards: int):
         table = sums.pivot_table(index="block", columns="part", values="bytes", fill_value=0, aggfunc="sum")
         table = table.reindex(columns=range(shards), fill_value=0)
         parts = difference(table.astype("int64").values.tolist())
-        rows = [(int(b), k, s) for b, row in zip(table.index, parts, strict=True) for k, s in enumerate(row)]
-        return pd.DataFrame(rows, columns=["block", "part", "shard"])
+        rows = [(int(sums["joined"].iloc[0]), int(b), k, s) for b, row in zip(table.index, parts, strict=True) for k, s in enumerate(row)]
+        return pd.DataFrame(rows, columns=["joined", "block", "part", "shard"])
     return join
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, groups_per_block: int = GROUPS_PER_BLOCK) -> DataFrame:
+def _shard_of_parts(sums: DataFrame, blocks: int, shards: int, blocks_at_once: int) -> DataFrame:
+    """Shard of each block's parts; ``sums`` has block, part and bytes for ``blocks`` blocks."""
+    routes = None
+    while True:
+        step = (sums.withColumn("joined", F.floor(F.col("block") / blocks_at_once).cast("int")).groupBy("joined")
+                .applyInPandas(_join_blocks(shards), "joined int, block int, part int, shard int"))
+        blocks = -(-blocks // blocks_at_once)
+        if blocks > 1:
+            step = cut_lineage(step)
+            sums = (sums.join(step, ["block", "part"]).groupBy(F.col("joined").alias("block"), F.col("shard").alias("part"))
+                    .agg(F.sum("bytes").alias("bytes")))
+        if routes is None:
+            routes = step.withColumnsRenamed({"block": "first_block", "part": "first_part"})
+        else:
+            routes = (routes.withColumnsRenamed({"joined": "block", "shard": "part"}).join(step, ["block", "part"])
+                      .select("first_block", "first_part", "joined", "shard"))
+        if blocks <= 1:
+            return routes.select(F.col("first_block").alias("block"), F.col("first_part").alias("part"), "shard")
+
+
+def balanced_shards(docs: DataFrame, shards: int = 24, groups_per_block: int = GROUPS_PER_BLOCK,
+                    blocks_at_once: int = BLOCKS_AT_ONCE) -> DataFrame:
     """Put every document into one of ``shards`` shards of nearly equal bytes.
 
     A document's size is its text's UTF-8 bytes (null: none) plus 8. Equal texts
@@ -91,8 +115,8 @@ def balanced_shards(docs: DataFrame, shards: int = 24, groups_per_block: int = G
     split = cut_lineage(groups.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
                         .groupBy("block").applyInPandas(_split_block(shards), "block int, digest binary, bytes long, part int"))
     # One row per block and part: a few numbers for each GROUPS_PER_BLOCK texts.
-    sums = split.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")).withColumn("all", F.lit(0))
-    places = sums.groupBy("all").applyInPandas(_join_blocks(shards), "block int, part int, shard int")
+    sums = split.groupBy("block", "part").agg(F.sum("bytes").alias("bytes"))
+    places = _shard_of_parts(sums, blocks, shards, blocks_at_once)
     homes = split.join(places, ["block", "part"]).select("digest", "shard")
     placed = cut_lineage(rows.join(homes, "digest").select("doc_id", "size", "text_crc32", "shard",
                                                          F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SLOT_RANGES)).alias("range")))

@@ -59,10 +59,10 @@ def test_emitted_mix_holds_the_words_taken(spark):
     assert dict(words) == {r["doc_id"]: r["taken"] for r in mix.collect() if r["taken"]}
 
 
-@pytest.mark.parametrize("per_block", [10_000, 9])
-def test_shards_are_even_and_gapless(spark, per_block):
+@pytest.mark.parametrize("per_block,at_once", [(10_000, 2_000), (9, 2_000), (9, 8)], ids=["one block", "one level", "several levels"])
+def test_shards_are_even_and_gapless(spark, per_block, at_once):
     texts = odd_texts()[:16] + [prose(i % 150, 20 + i % 150) for i in range(400)]
-    rows = sharding.balanced_shards(documents(spark, texts, extra=True), shards=6, groups_per_block=per_block).collect()
+    rows = sharding.balanced_shards(documents(spark, texts, extra=True), shards=6, groups_per_block=per_block, blocks_at_once=at_once).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
     held, homes, slots = defaultdict(int), defaultdict(set), defaultdict(list)
     for r in rows:
