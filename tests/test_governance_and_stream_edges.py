@@ -83,3 +83,14 @@ def test_a_retyped_column_shows_up_between_captures_of_live_tables(spark):
     assert rows == {("t", "id"): (1, "int", 2, 0), ("t", "Name"): (2, "string", 2, 1), ("empty", "id"): (1, "int", 0, 0), ("empty", "Name"): (2, "string", 0, 0)}
     drift = {(r["change"], r["column_name"]) for r in catalog.schema_drift(*captured).collect()}
     assert drift == {("retyped", "id"), ("added", "extra")}
+
+
+def test_incidents_span_consecutive_failures_and_count_new_broken_tests(spark):
+    at = lambda hour: dt.datetime(2025, 6, 2, hour, tzinfo=dt.timezone.utc)
+    codes = {1: 10, 2: 20, 3: 30, 4: 10, 5: 20}  # runs 2 and 3 fail together, run 5 is still open
+    runs = [(n, "j", "Production", code, at(n)) for n, code in codes.items()] + [(9, "j", "Staging", 20, at(3)), (6, "k", "Production", 20, at(1))]
+    broken = [(1, "old", "fail"), (2, "old", "fail"), (2, "new", "error"), (3, "new", "fail"), (3, "late", "fail"), (3, "fine", "pass"), (6, "only", "fail"), (6, "only", "fail")]
+    out = monitoring.incidents(spark.createDataFrame(runs, "run_id long, job_id string, environment string, code int, finished_at timestamp"),
+                               spark.createDataFrame(broken, "run_id long, test_id string, status string"))
+    got = {tuple(r) for r in out.select("job_id", "first_run_id", "failed_runs", "hours_to_recover", "new_broken_tests").collect()}
+    assert got == {("j", 2, 2, 2.0, 2), ("j", 5, 1, None, 0), ("k", 6, 1, None, 1)}
