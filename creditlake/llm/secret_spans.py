@@ -35,8 +35,11 @@ CLASSES = (
     EntropyClass("entropy_hex", "0123456789ABCDEFabcdef", 24, 3.1),
     EntropyClass("entropy_base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", 24, 4.0),
 )
-#: Strings that are no secrets although they look random: ids in UUID form, counted-up samples, paths, and examples.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)0123456789|abcdefghij", r"^/?([A-Za-z0-9_-]+/){3,}", r"(?i)example|sample|placeholder")
+#: Strings that are no secrets although they look random: ids in UUID form, counted-up samples, and examples.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)0123456789|abcdefghij", r"(?i)example|sample|placeholder")
+#: What may be a path, and the names in one. Keys in base64 have slashes too, but hardly ever words or numbers between them.
+PATH, WORD = r"^/?([A-Za-z0-9_-]+/){3,}", "([A-Z]?[a-z]{1,20}|[A-Z]{1,20}|[0-9]{1,20})"
+NAME = rf"^(?=.{{3,23}}$)([A-Z]?[a-z]{{2,}}+|[A-Z]{{2,}}+|[0-9]++|[_-])++$|^{WORD}([_-]{WORD})+$"
 
 
 def _spans(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Column:
@@ -86,10 +89,17 @@ def _entropy_spans(text: Column, form: EntropyClass, rank: int, allowed: tuple[s
     pattern = rf"(?<![{letters}])(?=[{letters}&&[^0-9]]*+[0-9])([{letters}]{{{form.window},}})()"
 
     def keep(hit: Column, _: Column) -> Column:
-        known = F.lit(False)
-        for p in allowed:
-            known = known | hit.rlike(p)
-        return ~known & random_looking(hit, form)
+        def unknown(piece: Column) -> Column:
+            body = F.regexp_replace(piece, "[/=]$", "")
+            known = hit.rlike(PATH) & body.rlike(NAME)
+            for p in allowed:
+                known = known | body.rlike(p)
+            return F.when(known, " ").otherwise(piece)
+
+        # Known pieces become gaps; what stands between two gaps is judged as one string, with its slashes.
+        pieces = F.regexp_extract_all(hit, F.lit("[^/=]*[/=]|[^/=]+"), F.lit(0))
+        rest = F.split(F.array_join(F.transform(pieces, unknown), ""), " ")
+        return F.exists(F.filter(rest, lambda s: (F.length(s) >= form.window) & s.rlike("[0-9]")), lambda s: random_looking(s, form))
 
     return _spans(text, pattern, form.kind, rank, keep)
 
@@ -104,8 +114,9 @@ def find_secrets(docs: DataFrame, classes: tuple[EntropyClass, ...] = CLASSES, a
     The known forms are ``assign`` (a named credential and its value of 12 or more
     characters), ``access`` (AKIA keys of 18 or more) and ``hex`` (16 or more lowercase hex
     digits), each leftmost and without overlap within its kind; no allow-list applies
-    to them. The entropy classes add strings with a window of random-looking characters,
-    unless the allow-list knows the string. Returns doc_id, the number of spans of each
+    to them. The entropy classes add strings with a window of random-looking characters.
+    The allow-list judges each piece between slashes and equals signs on its own, and
+    only the pieces it knows, and the names in a path, are left out of the windows. Returns doc_id, the number of spans of each
     known form, base_sha256 over the known forms' spans, and ``spans`` with all of them,
     by start and then kind. Other columns don't matter; repeated rows stay repeated.
     """
