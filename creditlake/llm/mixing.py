@@ -55,16 +55,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                 seed: int = 7) -> DataFrame:
     """How much of every document the mix takes.
 
-    Returns doc_id, source, size (words; null text: 0), source_size, target and
+    Returns doc_id, text_md5, source, size (words; null text: 0), source_size, target and
     taken. ``taken`` counts repeats: whole epochs of the source plus, for the
     documents before the cut, one more time; the document on the cut gives just the
     words that are left, so each source's sum is its target rounded down. The order
-    depends on doc_id and ``seed`` alone, so reruns agree. Repeated rows count as
-    separate documents; a source without words has target 0.
+    depends on ``seed`` and doc_id alone, and on the text where a doc_id is null or
+    repeated, so reruns agree. Repeated rows count as separate documents; a source
+    without words has target 0.
     """
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    digest = F.md5(text_or_empty())
+    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.when(F.col("doc_id").isNull(), digest))  # nulls leave the hash as it is
     sized = cut_lineage(docs.select(
-        "doc_id", "source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
+        "doc_id", digest.alias("text_md5"), "source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
         count_words(text_or_empty()).alias("size"), key.alias("key"))
         .withColumn("range", F.shiftrightunsigned("key", 64 - KEY_BITS)))
     ranges = sized.groupBy("source_key", "range").agg(F.sum("size").alias("range_size"))
@@ -72,29 +74,30 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     earlier = W.partitionBy("source_key").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
     starts = (ranges.withColumn("range_start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
               .join(targets, "source_key").drop("range_size"))
-    within = W.partitionBy("source_key", "range").orderBy("key", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy("source_key", "range").orderBy("key", "doc_id", "size", "text_md5").rowsBetween(W.unboundedPreceding, 0)
     placed = sized.withColumn("through", F.sum("size").over(within)).join(starts, ["source_key", "range"])
     budget = F.floor("target")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     left = budget - epochs * F.col("source_size")
     start = F.col("range_start") + F.col("through") - F.col("size")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), left - start))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
+    return placed.select("doc_id", "text_md5", "source", "size", "source_size", "target",
                          (epochs * F.col("size") + extra).cast("long").alias("taken"))
 
 
 def emit_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it; the rest of a cut is its first words.
 
-    ``mix`` has one row per doc_id with size and taken. Documents of which nothing is taken go.
+    ``mix`` has one row per document with doc_id, text_md5, size and taken. A doc_id may be null or
+    stand for several texts, but no two documents may agree in both. Documents of which nothing is taken go.
     """
-    amounts = mix.filter("taken > 0").select(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
+    amounts = mix.filter("taken > 0").select(F.col("doc_id").alias("mix_id"), F.col("text_md5").alias("mix_md5"), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
     rest = F.col("mix_taken") % F.col("mix_size")
     whole = (F.col("mix_taken") / F.col("mix_size")).cast("int")
     lefts = F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>"))
-    shares = amounts.select("mix_id", F.explode(F.concat(F.array_repeat(F.lit(-1).cast("long"), whole), lefts)).alias("mix_words"))
+    shares = amounts.select("mix_id", "mix_md5", F.explode(F.concat(F.array_repeat(F.lit(-1).cast("long"), whole), lefts)).alias("mix_words"))
     # The gap before a word belongs to it, so the first n words are one match of n gap-word pairs.
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.when(F.col("mix_words") < 0, F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), F.greatest(F.col("mix_words"), F.lit(0)).cast("int")), ""))
-    joined = docs.join(shares, docs["doc_id"] == shares["mix_id"])
+    joined = docs.join(shares, docs["doc_id"].eqNullSafe(shares["mix_id"]) & (F.md5(text_or_empty()) == shares["mix_md5"]))
     return joined.select(*[cut.alias(c) if c == "text" else docs[c] for c in docs.columns])

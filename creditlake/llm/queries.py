@@ -64,7 +64,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
-    return mixing.mix_sources(read_table(spark, root, "documents")).drop("source")
+    return mixing.mix_sources(read_table(spark, root, "documents")).drop("source", "text_md5")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_rows import documents, odd_texts, prose
+from collections import Counter
+
+from corpus_rows import SCHEMA, documents, odd_texts, prose
 
 import corpus_pipeline
 
@@ -22,6 +24,18 @@ def test_stages_pass_whole_documents_on(spark):
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(kept["mixing"])
 
 
+def test_null_and_repeated_ids_pass_every_stage(spark):
+    texts = [prose(i, 60) for i in range(8)]
+    ids = [None, None, 5, 5, 1, 2, 3, 4]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in zip(ids, texts, strict=True)], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").cache()
+    taken = Counter(r["text"] for r in docs.collect())
+    assert set(texts) <= set(taken) and max(taken.values()) <= 2
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in docs.collect())
+
+
 def test_whole_run(spark, tmp_path):
     documents(spark, odd_texts()).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
