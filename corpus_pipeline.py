@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each source to its target share: documents come repeatedly or not at all."""
-    return mixing.emit_mix(docs, cut_lineage(mixing.mix_sources(docs)))
+    """Takes each source to its target share: documents come whole, once or repeatedly, or not at all."""
+    return mixing.emit_mix(docs, cut_lineage(mixing.whole_documents(mixing.mix_sources(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,6 +85,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                          (epochs * F.col("size") + extra).cast("long").alias("taken"))
 
 
+def whole_documents(mix: DataFrame) -> DataFrame:
+    """The mix with the document on each source's cut taken whole or not at all, whichever is nearer to the target."""
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0)
+    return mix.withColumn("taken", (copies * F.col("size")).cast("long"))
+
+
 def emit_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it; the rest of a cut is its first words.
 

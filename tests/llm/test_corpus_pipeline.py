@@ -7,6 +7,7 @@ from collections import Counter
 from corpus_rows import SCHEMA, documents, odd_texts, prose
 
 import corpus_pipeline
+from creditlake.llm import mixing
 
 
 def test_stages_pass_whole_documents_on(spark):
@@ -36,6 +37,17 @@ def test_null_and_repeated_ids_pass_every_stage(spark):
     assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in docs.collect())
 
 
+def test_mixed_documents_are_whole(spark):
+    docs = documents(spark, [prose(i, 30 + 7 * i) for i in range(24)])
+    size = {r["text"]: len(r["text"].split()) for r in docs.collect()}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {r["text"] for r in mixed} <= set(size)
+    words, target = Counter(), {r["source"]: r["target"] for r in mixing.mix_sources(docs).collect()}
+    for r in mixed:
+        words[r["source"]] += size[r["text"]]
+    assert all(abs(words[s] - target[s]) <= max(size.values()) / 2 + 1 for s in target)
+
+
 def test_whole_run(spark, tmp_path):
     documents(spark, odd_texts()).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
