@@ -162,7 +162,10 @@ def classification_review(spark: SparkSession, root: str, tier: str = REVIEW_TIE
     if env != "prod":
         contacts = _contacts(spark, root)
         unlabelled = unclassified_text_columns(spark, contacts)
-        sinks.materialize(privacy.pii_value_scan(contacts, unlabelled), wh.path("value_scan_counts"))
+        sampled = (privacy.sample_distinct_values(contacts, unlabelled, env=env)
+                   .groupBy("column_name").agg(F.count("*").alias("sampled_values")))
+        counts = privacy.pii_value_scan(contacts, unlabelled).join(F.broadcast(sampled), "column_name", "left")
+        sinks.materialize(counts.fillna(0, ["sampled_values"]), wh.path("value_scan_counts"))
     findings = catalog.classification_audit(cat).unionByName(
         catalog.unmasked_pii_exposure(cat).select("env", "table_name", "column_name",
                                                   F.lit("unmasked_pii").alias("finding"),

@@ -58,3 +58,11 @@ def test_development_copy_joins_and_names_nobody(spark, odd):
     assert contacts.filter("notes is not null or date_of_birth is not null").isEmpty()
     for column in ("full_name", "email", "phone", "dni", "iban", "ip_address"):
         assert contacts.select(column).filter(f"length({column}) > 3").join(real["customer_contacts"].select(column), column).isEmpty(), column
+
+
+def test_review_stores_how_many_values_were_sampled_and_none_of_them(spark, sf001):
+    governance.classification_review(spark, sf001)
+    stored = spark.read.parquet(warehouse_for(spark, sf001).path("value_scan_counts"))
+    assert set(stored.columns) == {"column_name", "pii_type", "match_count", "non_null_count", "sampled_values"}
+    sampled = governance.sample_distinct_values(spark, sf001).groupBy("column_name").count().collect()
+    assert sampled and {tuple(r) for r in stored.select("column_name", "sampled_values").collect()} == {tuple(r) for r in sampled}
