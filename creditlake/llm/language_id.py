@@ -134,6 +134,8 @@ class CrossParser:
 def labelled_samples(labelled: DataFrame, chars: int = 40_000, texts: int = 100) -> dict[str, str]:
     """Text per language to learn from: ``texts`` documents in hash-random order, ``chars`` characters in all.
 
+    A document gives a twentieth of ``chars`` at most, from a hash-random position of its
+    text, so that headers that many documents share don't stand for their language.
     The bounds hold whatever the size of the table; labels come from ``lang``, and
     rows without one don't count.
     """
@@ -142,8 +144,10 @@ def labelled_samples(labelled: DataFrame, chars: int = 40_000, texts: int = 100)
               .filter(F.col("turn") <= texts))
     chosen = {row["doc_id"]: row["turn"] for row in ranked.select("doc_id", "turn").collect()}
     share = max(1, chars // 20)  # no document gives more, so that many authors are heard
+    places = F.greatest(F.length("text") - share, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), places).cast("int") + 1
     rows = (labelled.filter(F.col("doc_id").isin(list(chosen)) & F.col("lang").isNotNull())
-            .select("lang", "doc_id", F.substring("text", 1, share).alias("text")).filter("text is not null").collect())
+            .select("lang", "doc_id", F.substring("text", start, F.lit(share)).alias("text")).filter("text is not null").collect())
     samples: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], chosen[r["doc_id"]], r["text"])):
         samples[row["lang"]] = (samples.get(row["lang"], "") + "\n" + row["text"])[:chars]
