@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import (exact_dedup, hamming_search, language_id, mixing, packing, quality, repeats, secret_spans,
-                            sharding, simhash)
+from creditlake.llm import (exact_dedup, hamming_search, importance, language_id, mixing, packing, quality, repeats,
+                            secret_spans, sharding, simhash, toxicity)
 from creditlake.llm.common import read_table
 
 
@@ -70,3 +70,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    return importance.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of those not held out."""
+    return toxicity.document_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
