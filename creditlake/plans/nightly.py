@@ -4,8 +4,8 @@ Order: freshness gate → staging and quarantines → orphan records → check
 suite on the staged tables → publication of dimensions, the payment fact and
 the day's snapshot partition → run summary. A stale source stops the build
 before anything is written; a failing ``error`` check stops it before any mart
-changes. Every write replaces a table or a partition with deterministic
-content, so re-running the same night leaves every table as it was.
+changes. The marts are written aside and switched to together, so a build that stops on the way
+leaves last night's. Re-running the same night leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from creditlake.operators import marts, quality
 from creditlake.plans.book import AS_OF, SNAPSHOT_SCHEMA, LoanBook
 from creditlake.plans.checks import NIGHTLY_START, STANDARD_CHECKS
-from creditlake.plans.risk import read_snapshots
 from creditlake.session import warehouse_for
-from creditlake.sources import sinks
+from creditlake.sources import sinks, tables
 from creditlake.sources.schemas import LOADED_SOURCES
 
 SUMMARY_SCHEMA = ("snapshot_date date, status string, stale_sources bigint, failed_error_checks bigint, "
@@ -56,21 +55,23 @@ def nightly_risk_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF, n
     branches = book.branches
     sinks.materialize(marts.orphan_records(payments, loans, customers), wh.path("orphan_records"))
 
-    tables = {"loans": loans, "loan_payments": payments, "customers": customers, "branches": branches}
-    checks = sinks.materialize(quality.check_suite(tables, STANDARD_CHECKS, tier), wh.path("check_results"))
+    checked = {"loans": loans, "loan_payments": payments, "customers": customers, "branches": branches}
+    checks = sinks.materialize(quality.check_suite(checked, STANDARD_CHECKS, tier), wh.path("check_results"))
     failed = checks.filter(F.col("status") == "fail").count()
     if failed:
         _summary(spark, wh.path("run_summary"), as_of, "checks_failed", 0, failed, 0)
         return empty
 
     kept = marts.exclude_orphans(loans, customers)
-    sinks.materialize(marts.dim_loan(kept), wh.path("dim_loan"))
-    sinks.materialize(marts.dim_customer(customers, branches, loans), wh.path("dim_customer"))
-    sinks.materialize(marts.dim_branch(branches), wh.path("dim_branch"))
-    sinks.materialize(marts.loan_payment_fact(payments, kept), wh.path("fct_loan_payment"))
+    day = F.col("snapshot_date").cast("string")
     snapshot_path = wh.path("fct_loan_daily_snapshot")
-    sinks.insert_overwrite(marts.daily_snapshot(kept, payments, customers, branches, as_of), snapshot_path,
-                           ["snapshot_date"])
-    published = read_snapshots(spark, snapshot_path).filter(F.col("snapshot_date") == F.lit(as_of))
+    written = [tables.write_aside(marts.dim_loan(kept), wh.path("dim_loan")),
+               tables.write_aside(marts.dim_customer(customers, branches, loans), wh.path("dim_customer")),
+               tables.write_aside(marts.dim_branch(branches), wh.path("dim_branch")),
+               tables.write_aside(marts.loan_payment_fact(payments, kept), wh.path("fct_loan_payment")),
+               tables.write_aside(marts.daily_snapshot(kept, payments, customers, branches, as_of), snapshot_path, day, [as_of.isoformat()])]
+    for new in written:  # all marts are written by now, so the night is published within a moment
+        tables.switch(spark, new)
+    published = tables.read(spark, snapshot_path, [as_of.isoformat()]).select(*SNAPSHOT_SCHEMA.fieldNames())
     _summary(spark, wh.path("run_summary"), as_of, "published", 0, 0, published.count())
     return published

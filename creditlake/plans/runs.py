@@ -59,9 +59,8 @@ def run_event_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The sink table, or an empty frame of ``schema`` when the stream wrote nothing."""
-    if table_exists(spark, path):
-        return read_table(spark, path)
-    return spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema)
+    return read_table(spark, path).select(*empty.columns) if table_exists(spark, path) else empty
 
 
 def run_to_end(query) -> None:

@@ -2,7 +2,7 @@
 
 Rebuilds, appends and partition overwrites keep a table as a plain Parquet folder.
 Upserts and delete-inserts, which read the table they replace, write its new rows
-once and then switch to them (see :mod:`creditlake.sources.versions`); read such
+once and then switch the catalog to them (see :mod:`creditlake.sources.tables`); read such
 tables with :func:`read_table`. Every check (null keys, schema changes,
 conflicting rows) runs before anything is written, so a refused batch changes
 nothing.
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.latest import differing_latest, latest_row
-from creditlake.sources import versions
+from creditlake.sources import tables
 from creditlake.sources.scan import SchemaMismatchError, check_schema
-from creditlake.sources.versions import filesystem
+from creditlake.sources.tables import filesystem
 
 
 class MergeError(ValueError):
@@ -46,23 +46,31 @@ class Warehouse:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a file or a folder that holds something besides rows never switched to."""
+    """True when the catalog has a table there, or ``path`` is a file or a folder with more than rows never switched to."""
+    if tables.exists(spark, path):
+        return True
     fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return False
     if not fs.getFileStatus(hpath).isDirectory():
         return True
-    plain = [f for f in fs.listStatus(hpath) if f.getPath().getName() not in ("_rows", "_versions")]
-    return bool(plain) or versions.current(spark, path) is not None
+    return any(f.getPath().getName() != "_rows" for f in fs.listStatus(hpath))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The present rows of a table written by any function of this module."""
-    return versions.read(spark, path)
+    return tables.read(spark, path)
+
+
+def _refuse_catalog(spark: SparkSession, path: str) -> None:
+    """Files added to the folder of a table that the catalog places elsewhere would never be read."""
+    if tables.exists(spark, path):
+        raise ValueError(f"{path} is kept by switching its files; replace its rows through creditlake.sources.tables or by key")
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Rebuild a table from ``df``, replacing whatever it held; returns the written table."""
+    _refuse_catalog(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,16 +78,10 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def _refuse_versions(spark: SparkSession, path: str) -> None:
-    """Files added to the folder of a table with versions would never be read."""
-    if versions.current(spark, path) is not None:
-        raise ValueError(f"{path} is kept by upserts; append to it or overwrite its partitions by key instead")
-
-
 def append(df: DataFrame, path: str) -> DataFrame:
     """Add every row of ``df`` to the table at ``path`` (created when missing); no key matching."""
     spark = df.sparkSession
-    _refuse_versions(spark, path)
+    _refuse_catalog(spark, path)
     if table_exists(spark, path):
         check_schema(spark.read.parquet(path).schema, df.schema, path)
     df.write.mode("append").parquet(path)
@@ -119,42 +121,42 @@ def merge(batch: DataFrame, path: str, keys: Sequence[str], order_by: str) -> Da
     spark = batch.sparkSession
     latest = latest_by_key(batch, keys, order_by)
     if not table_exists(spark, path):
-        return versions.replace(latest, path)
+        return tables.replace(latest, path)
     target = read_table(spark, path)
     try:
         check_schema(target.schema, batch.schema, path)
     except SchemaMismatchError as err:
         raise MergeError(str(err)) from err
     kept = target.join(latest.select(*keys), list(keys), "left_anti").select(*target.columns)
-    return versions.replace(kept.unionByName(latest.select(*target.columns)), path)
+    return tables.replace(kept.unionByName(latest.select(*target.columns)), path)
 
 
 def delete_insert(batch: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Drop every target row whose key occurs in ``batch``, then add the whole batch."""
     spark = batch.sparkSession
     if not table_exists(spark, path):
-        return versions.replace(batch, path)
+        return tables.replace(batch, path)
     target = read_table(spark, path)
     check_schema(target.schema, batch.schema, path)
     batch_keys = batch.select(*keys).distinct()
     kept = target.join(batch_keys, list(keys), "left_anti").select(*target.columns)
-    return versions.replace(kept.unionByName(batch.select(*target.columns)), path)
+    return tables.replace(kept.unionByName(batch.select(*target.columns)), path)
 
 
 def replace_keys(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Replace the target rows of every key in ``rows`` by ``rows`` (one row per key expected)."""
     spark = rows.sparkSession
     if not table_exists(spark, path):
-        return versions.replace(rows, path)
+        return tables.replace(rows, path)
     target = read_table(spark, path)
     kept = target.join(rows.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
-    return versions.replace(kept.unionByName(rows.select(*target.columns)), path)
+    return tables.replace(kept.unionByName(rows.select(*target.columns)), path)
 
 
 def insert_overwrite(batch: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions present in ``batch``; other partitions stay untouched."""
     spark = batch.sparkSession
-    _refuse_versions(spark, path)
+    _refuse_catalog(spark, path)
     (batch.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

@@ -1,4 +1,4 @@
-"""Tables replaced by part: what a write leaves alone, and what a crash leaves readable."""
+"""Tables switched to new files, whole or by part: what a write leaves alone, and what a crash leaves readable."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlake.plans import incremental
-from creditlake.sources import sinks, versions
+from creditlake.sources import sinks, tables
 from creditlake.sources.schemas import CUSTOMERS, LOAN_PAYMENTS, LOANS
 
 
@@ -17,42 +17,51 @@ def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def files(spark, path, part):
+    return set(tables.read(spark, path, [part]).inputFiles())
+
+
+def stopped(*_):
+    raise OSError("stopped")
+
+
 def test_other_parts_keep_their_files(spark, tmp_path):
     path = str(tmp_path / "t")
-    versions.replace(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "p string, v int"), path, F.col("p"))
-    before = versions.current(spark, path).folders
+    tables.replace(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "p string, v int"), path, F.col("p"))
+    a, c = files(spark, path, "a"), files(spark, path, "c")
     # The new rows come from the table itself; part b becomes empty.
-    versions.replace(versions.read(spark, path, ["a"]).withColumn("v", F.col("v") + 10), path, F.col("p"), ["a", "b"])
-    after = versions.current(spark, path).folders
-    assert set(after) == {"a", "c"} and after["c"] == before["c"] and after["a"] != before["a"]
+    tables.replace(tables.read(spark, path, ["a"]).withColumn("v", F.col("v") + 10), path, F.col("p"), ["a", "b"])
+    assert files(spark, path, "c") == c and not files(spark, path, "a") & a
     assert rows_of(sinks.read_table(spark, path)) == [("a", 11), ("c", 3)]
     with pytest.raises(ValueError):
-        versions.replace(spark.createDataFrame([("c", 9)], "p string, v int"), path, F.col("p"), ["a"])
+        tables.replace(spark.createDataFrame([("c", 9)], "p string, v int"), path, F.col("p"), ["a"])
     assert rows_of(sinks.read_table(spark, path)) == [("a", 11), ("c", 3)]
-    versions.replace(spark.createDataFrame([], "p string, v int"), path, F.col("p"))
+    assert len(tables.superseded(spark, path)) == 1  # the refused rows; c still uses the first folder
+    tables.replace(spark.createDataFrame([], "p string, v int"), path, F.col("p"))
     assert sinks.table_exists(spark, path) and rows_of(sinks.read_table(spark, path)) == []
+    assert len(tables.superseded(spark, path)) == 4
 
 
 def test_a_crash_before_the_switch_leaves_the_old_table(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "t")
+    path = str(tmp_path / "it's a t")
     schema = "k string, v int, at timestamp"
     monday, tuesday = dt.datetime(2025, 6, 2), dt.datetime(2025, 6, 3)
-    fail = lambda *_: (_ for _ in ()).throw(OSError("stopped"))
     with monkeypatch.context() as m:
-        m.setattr(versions, "_publish", fail)
+        m.setattr(tables, "switch", stopped)
         with pytest.raises(OSError):
             sinks.merge(spark.createDataFrame([("a", 1, monday)], schema), path, ["k"], "at")
         assert not sinks.table_exists(spark, path)
     sinks.merge(spark.createDataFrame([("a", 1, monday), ("b", 1, monday)], schema), path, ["k"], "at")
     change = spark.createDataFrame([("a", 2, tuesday)], schema)
     with monkeypatch.context() as m:
-        m.setattr(versions, "_publish", fail)
+        m.setattr(tables, "switch", stopped)
         with pytest.raises(OSError):
             sinks.merge(change, path, ["k"], "at")
         assert rows_of(sinks.read_table(spark, path).select("k", "v")) == [("a", 1), ("b", 1)]
     assert rows_of(sinks.merge(change, path, ["k"], "at").select("k", "v")) == [("a", 2), ("b", 1)]
-    with pytest.raises(ValueError):
-        sinks.append(change, path)
+    for write in (lambda: sinks.append(change, path), lambda: sinks.materialize(change, path)):
+        with pytest.raises(ValueError):
+            write()
 
 
 def table(spark, schema, *rows):
@@ -74,18 +83,18 @@ def test_daily_load_moves_payments_and_follows_loans(spark, tmp_path, monkeypatc
     payments = [pay("p1", "l1", 1, 1), pay("p2", "l1", 2, 1), pay("p3", "l2", 3, 1), pay("p4", "l1", 4, 1)]
     loans, customers = [loan("l1", "c1", 1), loan("l2", "c2", 1)], [customer("c1", 1)]
     assert load(payments, loans, customers) == [("p1", "c1", 1), ("p2", "c1", 2), ("p4", "c1", 4)]
-    untouched = versions.current(spark, fact).folders["2025-04"]
+    untouched = files(spark, fact, "2025-04")
 
     # p1 moves to May, which empties January; the run stops once the staged table is switched.
     payments.append(pay("p1", "l1", 5, 2))
-    publish = versions._publish
+    switch = tables.switch
     with monkeypatch.context() as m:
-        m.setattr(versions, "_publish", lambda s, root, *rest: publish(s, root, *rest) if root == staged else (_ for _ in ()).throw(OSError("stopped")))
+        m.setattr(tables, "switch", lambda s, new: switch(s, new) if new.path == staged else stopped())
         with pytest.raises(OSError):
             load(payments, loans, customers)
     for _ in range(2):  # a repeated day changes nothing
         assert load(payments, loans, customers) == [("p1", "c1", 5), ("p2", "c1", 2), ("p4", "c1", 4)]
-    assert versions.current(spark, fact).folders["2025-04"] == untouched
+    assert files(spark, fact, "2025-04") == untouched
 
     # The missing customer arrives, without any new payment.
     customers.append(customer("c2", 3))
