@@ -15,7 +15,7 @@ from creditlake.operators import quality
 from creditlake.operators.staging import LOAN_STATUSES, PAYMENT_STATUSES, PRODUCT_TYPES, SEGMENTS
 from creditlake.session import warehouse_for
 from creditlake.sources import sinks
-from creditlake.sources.scan import SourceBook
+from creditlake.sources.scan import SourceBook, read_as_stored
 from creditlake.sources.schemas import LOADED_SOURCES, LOANS
 
 #: Moment the nightly build starts in the sample book.
@@ -105,7 +105,7 @@ def source_freshness(spark: SparkSession, root: str, now: dt.datetime = NIGHTLY_
 
 def contract_enforce(spark: SparkSession, root: str) -> DataFrame:
     """The loans contract; the table is published only when accepted."""
-    loans = spark.read.parquet(SourceBook(root).path("loans"))  # as stored: a mismatch is reported, not raised
+    loans = read_as_stored(spark, SourceBook(root).path("loans"))  # as stored: a mismatch is reported, not raised
     report = quality.contract_enforce(loans, LOANS_CONTRACT)
     if report.first()["accepted"]:
         sinks.materialize(loans, warehouse_for(spark, root).path("contracted_loans"))

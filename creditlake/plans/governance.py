@@ -16,7 +16,7 @@ from creditlake.operators import catalog, privacy
 from creditlake.operators.quality import TIERS
 from creditlake.session import warehouse_for
 from creditlake.sources import sinks
-from creditlake.sources.scan import SourceBook
+from creditlake.sources.scan import SourceBook, read_as_stored
 from creditlake.sources.schemas import SOURCES
 
 #: The two catalog captures of the sample lake: the declared and the observed schemas.
@@ -222,7 +222,7 @@ def catalog_capture(spark: SparkSession, root: str, on: dt.date = OBSERVED_ON, e
     another; its drift from the declared schemas goes to ``declared_drift``.
     """
     book, wh = SourceBook(root), warehouse_for(spark, root)
-    captured = catalog.capture_tables({t: spark.read.parquet(book.path(t)) for t in sorted(SOURCES)})
+    captured = catalog.capture_tables({t: read_as_stored(spark, book.path(t)) for t in sorted(SOURCES)})
     path = wh.path("column_captures")
     sinks.insert_overwrite(captured.withColumns({"captured_on": F.lit(on), "env": F.lit(env)}), path, ["captured_on"])
     stored = spark.read.parquet(path).filter(F.col("captured_on") == F.lit(on))

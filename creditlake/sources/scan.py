@@ -8,20 +8,22 @@ the default, so a half-filled configuration never points at nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.sources.schemas import SOURCES
 
 
-#: Files of a table whose footers are read side by side.
-FOOTERS_AT_ONCE = 32
-
-
 class SchemaMismatchError(ValueError):
     """A stored table's columns or types differ from its declaration."""
 
@@ -85,22 +87,65 @@ def check_schema(stored: T.StructType, declared: T.StructType, what: str = "tabl
         )
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
-    """Read a Parquet table with its declared schema, refusing a file whose columns or types differ.
+def _columns_in_footer(file: str) -> str:
+    """Names and types in a Parquet file's footer; a file that Arrow can't open is told apart from all others."""
+    try:
+        system, path = pa.fs.FileSystem.from_uri(file)
+        return str(sorted((f.name, str(f.type)) for f in pa.parquet.read_schema(path, filesystem=system)))
+    except (OSError, ValueError, NotImplementedError):
+        return f"left to Spark: {file}"
+
 
-    Every file's footer is inspected up front, each by a task of its own, since one
-    retyped file would else be read as nulls or converted. Rows are read lazily with
-    the declared schema, so filters and column pruning still reach the scan.
+def stored_schemas(spark: SparkSession, path: str) -> list[tuple[T.StructType, list[str]]]:
+    """The different schemas among a table's files, each with its files.
+
+    All footers are read in one job, spread over the tasks. Spark then reads one file of each kind, so the number of
+    jobs depends on how many schemas there are, not on how many files.
     """
     whole = spark.read.parquet(path)
     files = whole.inputFiles()
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        stored = pool.map(lambda file: spark.read.parquet(file).schema, files) if len(files) > 1 else [whole.schema]
-        for schema_found in stored:
-            check_schema(schema_found, schema, what or path)
+    if len(files) < 2:
+        return [(whole.schema, files)]
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [_columns_in_footer(file) for file in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns, pa.string())], ["file", "columns"])
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(min(len(files), spark.sparkContext.defaultParallelism))
+    alike = defaultdict(list)
+    # The answer has as many rows as the file list just made.
+    for row in sorted(listed.mapInArrow(footers, "file string, columns string").collect()):
+        alike[row["columns"]].append(unquote(row["file"]))  # listed as URLs, but read by their names
+    return [(spark.read.parquet(some[0]).schema, some) for some in alike.values()]
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
+    """Read a Parquet table with its declared schema, refusing a table with a file whose columns or types differ.
+
+    Every file's footer is inspected up front, since one retyped file would else be read as nulls or converted.
+    Rows are read lazily with the declared schema, so filters and column pruning still reach the scan.
+    """
+    for stored, _ in stored_schemas(spark, path):
+        check_schema(stored, schema, what or path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a Parquet table with the columns of all its files; a column whose type differs among them is a string."""
+    found = stored_schemas(spark, path)
+    if len(found) == 1:
+        return spark.read.parquet(path)
+    types = defaultdict(set)
+    for schema, _ in found:
+        for column in schema:
+            types[column.name].add(column.dataType)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    alike = [spark.read.schema(schema).parquet(*files).withColumns({c: F.col(f"`{c}`").cast("string") for c in mixed & set(schema.fieldNames())})
+             for schema, files in found]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), alike)
+
+
 @dataclass(frozen=True)
 class SourceBook:
     """A folder holding one Parquet table per source, ``{root}/{table}.parquet``."""

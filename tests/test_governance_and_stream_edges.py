@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators import catalog, monitoring, quality
 from creditlake.plans.checks import LOANS_CONTRACT
-from creditlake.sources.scan import SchemaMismatchError, read_declared
+from creditlake.sources.scan import SchemaMismatchError, read_as_stored, read_declared
 from creditlake.sources.schemas import RUN_EVENTS, TEST_RESULTS
 from creditlake.sources.sinks import read_table
 from creditlake.streaming import events as streams
@@ -51,6 +51,28 @@ def test_each_stored_file_must_match_the_declaration(spark, tmp_path, second):
         read_declared(spark, path, rows.schema)
 
 
+def test_opening_a_table_takes_as_many_jobs_for_many_files_as_for_few(spark, tmp_path):
+    jobs = {}
+    for files in (3, 90):
+        path = str(tmp_path / f"of {files}")
+        rows = spark.range(900).selectExpr("cast(id as decimal(18,2)) a", "'x' b")
+        rows.repartition(files).write.parquet(path)
+        spark.sparkContext.setJobGroup(path, "opening")
+        read_declared(spark, path, rows.schema)
+        jobs[files] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[3] == jobs[90] <= 4
+
+
+def test_columns_of_later_files_show_up(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.createDataFrame([(1, "x")], "id int, a string").write.parquet(path)
+    spark.createDataFrame([(2, "y", 0.5), (3, None, None)], "id bigint, a string, extra double").write.mode("append").parquet(path)
+    rows = read_as_stored(spark, path)
+    assert {f.name: f.dataType.simpleString() for f in rows.schema} == {"id": "string", "a": "string", "extra": "double"}
+    assert {tuple(r) for r in rows.select("id", "a", "extra").collect()} == {("1", "x", None), ("2", "y", 0.5), ("3", None, None)}
+
+
 def test_a_completion_ten_days_late_still_gets_its_results(spark, tmp_path):
     noon = dt.datetime(2025, 5, 1, 12, tzinfo=dt.timezone.utc)
 
