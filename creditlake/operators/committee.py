@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.buckets import AT_RISK_BUCKETS, ratio
+from creditlake.operators.marts import ACTIVE_STATUSES
 from creditlake.operators.metrics import MONEY_SUM, with_provision_rate
 
 DIMENSIONS = ("segment", "product_type", "branch_id")
@@ -48,6 +49,32 @@ def risk_committee_report(snapshots: DataFrame, rates: DataFrame, payment_fact:
         ratio(F.col("paid"), F.col("due")).alias("recovery_rate"))
 
 
+def stage_migration(book: DataFrame, defaulted: DataFrame, rates: DataFrame, month_ends: Sequence[dt.date]) -> DataFrame:
+    """Loans that moved between IFRS 9 stages from one month end to the next, and what that did to provisions.
+
+    ``book`` has a row per loan and month end, ``defaulted`` the loans and month ends that count as over 90 days late
+    whatever their days. A loan outside the book has no stage and no provision. Every row stands in two
+    comparisons, as the later state and as the earlier one, so the two meet by one grouping and without a join of months.
+    """
+    ends = sorted(month_ends)
+    late = defaulted.select("loan_id", "snapshot_date", F.lit("over_90").alias("then"))
+    rows = (book.join(late, ["loan_id", "snapshot_date"], "left").filter(F.col("then").isNotNull() | F.col("loan_status").isin(*ACTIVE_STATUSES))
+            .withColumn("delinquency_bucket", F.coalesce("then", "delinquency_bucket")))
+    none, nothing = F.lit(None).cast("int"), F.lit(0).cast("decimal(28,8)")
+    provision = F.coalesce((F.col("outstanding_balance") * F.col("provision_rate")).cast("decimal(28,8)"), nothing)
+    following = F.element_at(F.create_map(*[F.lit(d) for pair in zip(ends, ends[1:], strict=False) for d in pair]), F.col("snapshot_date"))
+    role = lambda month, before, after, was, now: F.struct(month.alias("month_end"), before.alias("from_stage"), after.alias("to_stage"), was.alias("provision_before"), now.alias("provision_after"))
+    stage = F.col("stage").cast("int")
+    roles = with_provision_rate(rows, rates).select("loan_id", F.inline(F.array(
+        role(F.col("snapshot_date"), none, stage, nothing, provision), role(following, stage, none, provision, nothing))))
+    moves = (roles.filter(F.col("month_end").isin(*ends[1:])).groupBy("loan_id", "month_end")
+             .agg(F.max("from_stage").alias("from_stage"), F.max("to_stage").alias("to_stage"), F.sum("provision_before").alias("before"), F.sum("provision_after").alias("after")))
+    total = lambda c: F.sum(c).cast("decimal(38,8)")
+    return (moves.groupBy("month_end", "from_stage", "to_stage")
+            .agg(F.count(F.lit(1)).alias("loan_count"), total("before").alias("provision_before"), total("after").alias("provision_after"))
+            .withColumn("provision_change", (F.col("provision_after") - F.col("provision_before")).cast("decimal(38,8)")))
+
+
 def realized_lgd(loans: DataFrame, payments: DataFrame, history: DataFrame, recoveries: DataFrame, lgd_rates: DataFrame,
                  as_of: dt.date) -> DataFrame:
     """Share of the exposure at default that was not collected since, by product and default quarter.

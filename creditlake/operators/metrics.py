@@ -147,28 +147,6 @@ def lgd_proxy(snapshot: DataFrame, lgd_rates: DataFrame) -> DataFrame:
                     (_balance() * F.col("lgd_rate")).cast("decimal(28,8)").alias("expected_loss")))
 
 
-def metric_drift(rows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Groups where a team's NPL (counting defaulted loans) and the canonical NPL disagree.
-
-    ``rows`` carry segment, loan_status, delinquency_bucket and balance; both
-    definitions are evaluated in one aggregation over the same rows.
-    """
-    canonical_rows = F.col("loan_status").isin("active", "restructured")
-    over_90 = F.col("delinquency_bucket") == "over_90"
-    agg = rows.groupBy("segment").agg(
-        F.sum(F.when(canonical_rows & over_90, _balance())).alias("_c_npl"),
-        F.sum(F.when(canonical_rows, _balance())).alias("_c_all"),
-        F.sum(F.when(over_90, _balance())).alias("_t_npl"),
-        F.sum(_balance()).alias("_t_all"),
-    )
-    canonical = ratio(F.coalesce(F.col("_c_npl"), F.lit(0)), F.col("_c_all"))
-    candidate = ratio(F.coalesce(F.col("_t_npl"), F.lit(0)), F.col("_t_all"))
-    out = agg.select("segment", canonical.alias("canonical_value"), candidate.alias("candidate_value"))
-    diff = F.col("candidate_value") - F.col("canonical_value")
-    disagree = (F.abs(diff) > tolerance) | (F.col("canonical_value").isNull() != F.col("candidate_value").isNull())
-    return out.filter(F.coalesce(disagree, F.lit(False))).withColumn("difference", diff)
-
-
 def exposure_concentration(snapshot: DataFrame, dimensions: Sequence[str] = ("customer_id", "branch_id", "region"),
                            top: int = 10) -> DataFrame:
     """How concentrated exposure is per dimension: largest share, top-``top`` share and Herfindahl index.

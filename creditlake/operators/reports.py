@@ -1,4 +1,4 @@
-"""Reports that need an order: trends, rankings, top-k, histories and the metric query.
+"""Reports that need an order: trends, rankings, top-k and histories.
 
 Unpartitioned windows run only on already aggregated rows (months, branches,
 the top 100). Per-loan histories number installments with the blocked ordinal
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.buckets import AT_RISK_BUCKETS, ratio
-from creditlake.operators.metrics import MONEY_SUM, with_provision_rate
+from creditlake.operators.metrics import MONEY_SUM
 from creditlake.operators.sequence import day_block, ordinal_within
 
 
@@ -138,60 +138,3 @@ def vintage_curve(snapshots: DataFrame, loans: DataFrame) -> DataFrame:
     return grouped.select("cohort_quarter", "month_end", months_on_book.alias("months_on_book"), "loan_count",
                           "balance", "npl_balance",
                           ratio(F.col("npl_balance"), F.col("balance")).alias("npl_ratio"))
-
-def _metric_columns(name: str) -> Column:
-    bal = F.col("outstanding_balance")
-    if name == "exposure":
-        return F.sum(bal).cast(MONEY_SUM).alias(name)
-    if name == "npl_ratio":
-        npl = F.coalesce(F.sum(F.when(F.col("delinquency_bucket") == "over_90", bal)), F.lit(0))
-        return ratio(npl, F.sum(bal)).alias(name)
-    if name == "provision_coverage_ratio":
-        return ratio(F.sum("provision_amount"), F.sum(bal)).alias(name)
-    if name == "loan_count":
-        return F.count("*").alias(name)
-    raise ValueError(f"unknown metric {name!r}; known: exposure, npl_ratio, provision_coverage_ratio, loan_count")
-
-
-#: Metrics the metric query can evaluate.
-METRICS = ("exposure", "npl_ratio", "provision_coverage_ratio", "loan_count")
-
-#: Dimensions a metric query may slice or filter by.
-DIMENSIONS = ("segment", "product_type", "branch_id", "region", "delinquency_bucket", "loan_status")
-
-
-def metric_query(
-    snapshots: DataFrame,
-    rates: DataFrame,
-    metrics: Sequence[str],
-    by: Sequence[str],
-    where: Column | None,
-    first_period: dt.date,
-    last_period: dt.date,
-    grain: str = "month",
-) -> DataFrame:
-    """Evaluate metrics sliced by ``by`` on each period's closing snapshot.
-
-    Balances do not add across days, so every period reads only its last
-    snapshot date, chosen before any dimension filter. Numerators and
-    denominators are summed per group and divided last. Output: ``month_end``
-    (the closing date of each period), the ``by`` columns and one column per
-    metric.
-    """
-    unknown = [m for m in metrics if m not in METRICS] + [d for d in by if d not in DIMENSIONS]
-    if unknown:
-        raise ValueError(f"unknown metrics or dimensions: {unknown}")
-    period = F.trunc(F.col("snapshot_date"), grain)
-    closing = (snapshots.select("snapshot_date").distinct()
-               .filter((period >= F.lit(first_period)) & (period <= F.lit(last_period)))
-               .groupBy(period.alias("_period")).agg(F.max("snapshot_date").alias("snapshot_date"))
-               .select("snapshot_date"))
-    # One row per period between first_period and last_period: bounded by the request, not the data.
-    rows = snapshots.join(F.broadcast(closing), "snapshot_date", "left_semi")
-    if where is not None:
-        rows = rows.filter(where)
-    if "provision_coverage_ratio" in metrics:
-        rows = with_provision_rate(rows, rates).withColumn(
-            "provision_amount", (F.col("outstanding_balance") * F.col("provision_rate")).cast("decimal(28,8)"))
-    return (rows.groupBy(F.col("snapshot_date").alias("month_end"), *by)
-            .agg(*[_metric_columns(m) for m in metrics]))

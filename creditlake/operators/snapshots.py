@@ -11,13 +11,14 @@ array, so no side of any join grows with it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.buckets import delinquency_bucket
 from creditlake.operators.marts import (
+    ACTIVE_STATUSES,
     SNAPSHOT_COLUMNS,
     active_portfolio,
     customer_dimensions,
@@ -49,11 +50,12 @@ def snapshot_backfill(
     customers: DataFrame,
     branches: DataFrame,
     dates: Iterable[dt.date],
+    statuses: Sequence[str] = ACTIVE_STATUSES,
 ) -> DataFrame:
     """Reconstruct the portfolio snapshot at each date from today's state.
 
-    ``loans`` must exclude orphans. For a date ``d``: loans active today and
-    originated by ``d``; an installment (not written off) is open at ``d`` when
+    ``loans`` must exclude orphans. For a date ``d``: loans whose status today is
+    one of ``statuses`` and that were originated by ``d``; an installment (not written off) is open at ``d`` when
     due by ``d`` and not fully paid by ``d``; the delay is ``d`` minus the
     earliest open due date; the balance adds back principal paid after ``d``.
     Today's statuses and dimensions are used, so this is an approximation.
@@ -61,7 +63,7 @@ def snapshot_backfill(
     dates = sorted(set(dates))
     n = len(dates)
     arr = F.array(*[F.lit(d) for d in dates])
-    active = active_portfolio(loans)
+    active = active_portfolio(loans, statuses)
     # Payments of other loans are combined too and fall out in the last joins: a join on the loan before
     # the aggregation would gather a large facility's payments in one task.
     inst = payments.filter(F.col("payment_status") != "written_off")
@@ -99,6 +101,20 @@ def snapshot_backfill(
             .select(*SNAPSHOT_COLUMNS))
 
 
+def in_status_at(history: DataFrame, status: str, dates: Iterable[dt.date]) -> DataFrame:
+    """loan_id and snapshot_date for every date on which a loan's latest status change put it in ``status``.
+
+    A change holds until the loan's next one, so each is an interval of the requested dates. Of several changes on one
+    day, the one with the largest change_id counts. Repeated rows and spelling variants of the status don't matter.
+    """
+    arr = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    changes = (history.filter("loan_id is not null and effective_date is not null")
+               .select("loan_id", "effective_date", "change_id", F.lower(F.trim("loan_status")).alias("status")).distinct())
+    following = F.lead("effective_date").over(Window.partitionBy("loan_id").orderBy("effective_date", "change_id"))
+    return (changes.withColumn("until", following).filter(F.col("status") == status)
+            .select("loan_id", F.explode(F.filter(arr, lambda d: (d >= F.col("effective_date")) & (F.col("until").isNull() | (d < F.col("until"))))).alias("snapshot_date")))
+
+
 def affected_loans(
     loans: DataFrame,
     payments: DataFrame,

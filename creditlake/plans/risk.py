@@ -9,12 +9,14 @@ Defaults (reporting date, requested loans) are keyword arguments.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import committee, marts, metrics, reports, staging
+from creditlake.operators import committee, library, marts, metrics, reports, snapshots, staging
+from creditlake.operators.staging import LOAN_STATUSES
 from creditlake.plans.book import AS_OF, SAMPLE_LOANS, SNAPSHOT_SCHEMA, LoanBook, month_end_history
 from creditlake.session import warehouse_for
 from creditlake.sources import sinks
@@ -217,24 +219,95 @@ def exposure_concentration(spark: SparkSession, root: str, as_of: dt.date = AS_O
     return metrics.exposure_concentration(LoanBook(spark, root).snapshot(as_of))
 
 
+def _library_facts(book: LoanBook, dates: Sequence[dt.date]) -> dict[str, library.Fact]:
+    """Month-end snapshots and installments with the dimensions that library metrics are sliced by."""
+    portfolio = metrics.with_provision_rate(book.backfill(dates), book.provision_rates)
+    installments = book.payment_fact().join(book.customers.select("customer_id", "segment", "branch_id"), "customer_id", "left")
+    return {"portfolio": library.Fact(portfolio, "snapshot_date", balances=True), "installments": library.Fact(installments, "due_date")}
+
+
 def metric_query(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                  first_month: dt.date = dt.date(2025, 1, 1), last_month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """NPL ratio, exposure and provision coverage of mortgages by segment and month."""
-    book = LoanBook(spark, root)
-    return reports.metric_query(book.backfill(month_end_history(as_of)), book.provision_rates,
-                                ["exposure", "npl_ratio", "provision_coverage_ratio"], ["segment"],
-                                F.col("product_type") == "mortgage", first_month, last_month)
+    wanted = {"exposure": "total_exposure_ead", "npl_ratio": "npl_ratio", "provision_coverage_ratio": "provision_coverage_ratio"}
+    facts = _library_facts(LoanBook(spark, root), month_end_history(as_of))
+    return library.metric_table(facts, {name: library.LIBRARY[m] for name, m in wanted.items()}, ["segment"], first=first_month, last=last_month,
+                                where="product_type = 'mortgage'").withColumnRenamed("period_end", "month_end")
+
+
+def self_service_metrics(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
+    """All six library metrics per month for every combination of segment, product, branch and delinquency bucket.
+
+    Published as the table ``metrics_by_slice``, one row per slice, so that analysts filter instead of aggregating.
+    """
+    dates = month_end_history(as_of, months)
+    facts = _library_facts(LoanBook(spark, root), dates)
+    facts["installments"] = library.Fact(facts["installments"].rows.filter("days_past_due > 0"), "due_date")  # the others add nothing
+    table = library.sliced_metrics(facts, library.LIBRARY, ["segment", "product_type", "branch_id", "delinquency_bucket"], empty=0, first=dates[0], last=dates[-1])
+    return sinks.materialize(table.withColumnRenamed("period_end", "month_end"), warehouse_for(spark, root).path("metrics_by_slice"))
+
+
+def _loans_of_all_statuses(book: LoanBook, as_of: dt.date) -> DataFrame:
+    """Non-orphan loans of any status with their delinquency, provision rate and customer's segment."""
+    loans = book.non_orphan_loans
+    rows = (loans.select("loan_id", "customer_id", "product_type", "loan_status", "original_amount", "outstanding_balance")
+            .join(marts.loan_delinquency_bands(loans, book.payments, as_of), "loan_id", "left")
+            .join(book.customers.select("customer_id", "segment"), "customer_id", "left"))
+    return metrics.with_provision_rate(rows, book.provision_rates)
+
+
+_ACTIVE = f"loan_status in {marts.ACTIVE_STATUSES}"
+
+
+def _within(metric: library.Metric, only: str, **changes) -> library.Metric:
+    """A metric over some of its rows only, with other changes a team made to it."""
+    changed = replace(metric, **changes)
+    return replace(changed, rows=f"({changed.rows}) and {only}")
 
 
 def metric_drift(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Segments where NPL counting defaulted loans differs from the canonical NPL."""
+    npl = library.LIBRARY["npl_ratio"]
+    rows = _loans_of_all_statuses(LoanBook(spark, root), as_of).filter("loan_status <> 'closed'")
+    out = library.compared_metrics({"portfolio": library.Fact(rows, "")}, {"npl_ratio": (_within(npl, _ACTIVE), npl)}, "segment", relative=False)
+    return out.filter("drifts").select("segment", "canonical_value", "candidate_value", (F.col("candidate_value") - F.col("canonical_value")).alias("difference"))
+
+
+def team_definitions() -> dict[str, tuple[library.Metric, library.Metric]]:
+    """Library metrics of the active portfolio beside the versions that teams report."""
+    central = library.LIBRARY
+    known = f"{_ACTIVE} and outstanding_balance is not null"
+    return {
+        "total_exposure_ead": (_within(central["total_exposure_ead"], _ACTIVE), _within(central["total_exposure_ead"], f"(loan_status = 'defaulted' or {_ACTIVE})")),
+        "npl_ratio": (_within(central["npl_ratio"], _ACTIVE), _within(central["npl_ratio"], _ACTIVE, numerator="int(delinquency_bucket = 'over_90')", denominator="1")),
+        "provision_coverage_ratio": (_within(central["provision_coverage_ratio"], known), _within(central["provision_coverage_ratio"], known, denominator="original_amount")),
+        "loans_at_risk_count": (_within(central["loans_at_risk_count"], _ACTIVE),
+                                _within(central["loans_at_risk_count"], _ACTIVE, rows="delinquency_bucket in ('1_30', '31_60', '61_90')")),
+        "recovery_rate": (central["recovery_rate"], replace(central["recovery_rate"], numerator="if(amount_paid > amount_due, amount_due, amount_paid)")),
+    }
+
+
+def metric_library_audit(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                         definitions: Mapping[str, tuple[library.Metric, library.Metric]] | None = None) -> DataFrame:
+    """Where teams' definitions drift from the central library, per metric and segment.
+
+    ``definitions`` holds any (central, team) pairs over the facts ``portfolio`` (loans of all statuses) and ``installments``.
+    """
     book = LoanBook(spark, root)
-    loans = marts.active_portfolio(book.non_orphan_loans, ("active", "restructured", "defaulted"))
-    bands = marts.loan_delinquency_bands(loans, book.payments, as_of)
-    rows = (loans.select("loan_id", "customer_id", "loan_status", "outstanding_balance")
-            .join(bands, "loan_id", "left")
-            .join(book.customers.select("customer_id", "segment"), "customer_id", "left"))
-    return metrics.metric_drift(rows)
+    segments = book.customers.select("customer_id", "segment")
+    installments = book.payment_fact().filter(F.col("due_date") <= F.lit(as_of)).join(segments, "customer_id", "left")
+    facts = {"portfolio": library.Fact(_loans_of_all_statuses(book, as_of), ""), "installments": library.Fact(installments, "due_date")}
+    return library.compared_metrics(facts, definitions or team_definitions(), "segment", book.non_orphan_loans.join(segments, "customer_id").select("segment"))
+
+
+def stage_migration(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
+    """Monthly close: loans by IFRS 9 stage at one month end and the next, with the provisions before and after."""
+    book, dates = LoanBook(spark, root), month_end_history(as_of, months)
+    defaulted = snapshots.in_status_at(book.raw("loan_status_history"), "defaulted", dates)
+    loans = book.non_orphan_loans.join(defaulted.select("loan_id", F.lit(True).alias("defaulted")).distinct(), "loan_id", "left")
+    concerned = loans.filter(F.col("defaulted") | F.expr(_ACTIVE)).drop("defaulted")
+    history = snapshots.snapshot_backfill(concerned, book.payments, book.customers, book.branches, dates, LOAN_STATUSES)
+    return committee.stage_migration(history, defaulted, book.provision_rates, dates)
 
 
 def risk_committee_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:

@@ -419,3 +419,90 @@ SELECT c.product_type, CAST(date_trunc('quarter', c.defaulted_on) AS DATE) AS de
        1 - CAST(coalesce(sum(x.recovered), 0) AS DOUBLE) / CAST(sum(c.exposure) AS DOUBLE) AS realized_lgd, max(l.lgd_rate) AS proxy_lgd
 FROM chosen c LEFT JOIN collected x USING (loan_id) LEFT JOIN lgd_rates l ON l.product_type = c.product_type
 GROUP BY 1, 2""")
+
+#: Month-end snapshots and late installments with the sums of the six library metrics, by all their dimensions.
+_LIBRARY_ROWS = """
+, priced AS (
+  SELECT h.*, h.outstanding_balance * coalesce(o.rate, d.rate) AS provision
+  FROM history h
+  LEFT JOIN provision_rates o ON o.delinquency_bucket = h.delinquency_bucket AND o.product_type = h.product_type
+  LEFT JOIN provision_rates d ON d.delinquency_bucket = h.delinquency_bucket AND d.product_type IS NULL),
+rows_of_both AS (
+  SELECT snapshot_date AS month_end, segment, product_type, branch_id, delinquency_bucket, outstanding_balance AS bal, provision, NULL AS paid, NULL AS due, true AS booked
+  FROM priced
+  UNION ALL
+  SELECT last_day(f.due_date), c.segment, f.product_type, c.branch_id, f.delinquency_bucket, NULL, NULL, f.amount_paid, f.amount_due, false
+  FROM fact f LEFT JOIN stg_customers c USING (customer_id)
+  WHERE f.days_past_due > 0 AND last_day(f.due_date) BETWEEN DATE '2024-07-31' AND DATE '2025-06-30')
+"""
+
+SELF_SERVICE_METRICS = statement(_LIBRARY_ROWS + """
+SELECT month_end,
+       concat_ws(',', CASE WHEN grouping(segment) = 0 THEN 'segment' END, CASE WHEN grouping(product_type) = 0 THEN 'product_type' END,
+                 CASE WHEN grouping(branch_id) = 0 THEN 'branch_id' END, CASE WHEN grouping(delinquency_bucket) = 0 THEN 'delinquency_bucket' END) AS sliced_by,
+       segment, product_type, branch_id, delinquency_bucket, coalesce(sum(bal), 0) AS total_exposure_ead,
+       CAST(coalesce(sum(CASE WHEN delinquency_bucket = 'over_90' THEN bal END), 0) AS DOUBLE) / nullif(CAST(sum(bal) AS DOUBLE), 0) AS npl_ratio,
+       CAST(coalesce(sum(provision), 0) AS DOUBLE) / nullif(CAST(sum(bal) AS DOUBLE), 0) AS provision_coverage_ratio,
+       count_if(booked AND delinquency_bucket IN ('31_60', '61_90')) AS loans_at_risk_count,
+       coalesce(sum(CASE WHEN delinquency_bucket IN ('31_60', '61_90') THEN bal END), 0) AS loans_at_risk_balance,
+       CAST(coalesce(sum(paid), 0) AS DOUBLE) / nullif(CAST(sum(due) AS DOUBLE), 0) AS recovery_rate
+FROM (SELECT * EXCLUDE (delinquency_bucket), delinquency_bucket FROM rows_of_both)
+GROUP BY month_end, CUBE (segment, product_type, branch_id, delinquency_bucket)""", history=True)
+
+METRIC_LIBRARY_AUDIT = statement("""
+, l AS (
+  SELECT k.*, c.segment, k.loan_status IN ('active', 'restructured') AS act, coalesce(w.d, 0) AS d
+  FROM kept k JOIN stg_customers c USING (customer_id) LEFT JOIN worst w USING (loan_id)),
+b AS (
+  SELECT l.*, CASE WHEN d = 0 THEN 'current' WHEN d <= 30 THEN '1_30' WHEN d <= 60 THEN '31_60' WHEN d <= 90 THEN '61_90' ELSE 'over_90' END AS bucket FROM l),
+r AS (
+  SELECT b.*, b.outstanding_balance * coalesce(o.rate, e.rate) AS provision
+  FROM b LEFT JOIN provision_rates o ON o.delinquency_bucket = b.bucket AND o.product_type = b.product_type
+  LEFT JOIN provision_rates e ON e.delinquency_bucket = b.bucket AND e.product_type IS NULL),
+loan_values AS (
+  SELECT segment,
+    sum(outstanding_balance) FILTER (act) AS ead, sum(outstanding_balance) FILTER (act OR loan_status = 'defaulted') AS ead_team,
+    CAST(sum(CASE WHEN bucket = 'over_90' THEN outstanding_balance ELSE 0 END) FILTER (act) AS DOUBLE) / nullif(sum(outstanding_balance) FILTER (act), 0) AS npl,
+    CAST(count(*) FILTER (act AND bucket = 'over_90') AS DOUBLE) / nullif(count(*) FILTER (act), 0) AS npl_team,
+    CAST(sum(provision) FILTER (act) AS DOUBLE) / nullif(sum(outstanding_balance) FILTER (act), 0) AS cover,
+    CAST(sum(provision) FILTER (act) AS DOUBLE) / nullif(sum(original_amount) FILTER (act AND outstanding_balance IS NOT NULL), 0) AS cover_team,
+    count(*) FILTER (act AND bucket IN ('31_60', '61_90')) AS risk, count(*) FILTER (act AND bucket IN ('1_30', '31_60', '61_90')) AS risk_team
+  FROM r GROUP BY segment),
+late AS (
+  SELECT c.segment, CAST(sum(amount_paid) AS DOUBLE) / nullif(sum(amount_due), 0) AS rate,
+         CAST(sum(CASE WHEN amount_paid > amount_due THEN amount_due ELSE amount_paid END) AS DOUBLE) / nullif(sum(amount_due), 0) AS rate_team
+  FROM fact f JOIN stg_customers c USING (customer_id) WHERE f.days_past_due > 0 AND f.due_date <= DATE '2025-06-30' GROUP BY c.segment),
+v AS (
+  SELECT 'total_exposure_ead' AS metric, segment, CAST(ead AS DOUBLE) AS canonical_value, CAST(ead_team AS DOUBLE) AS candidate_value FROM loan_values
+  UNION ALL SELECT 'npl_ratio', segment, npl, npl_team FROM loan_values
+  UNION ALL SELECT 'provision_coverage_ratio', segment, cover, cover_team FROM loan_values
+  UNION ALL SELECT 'loans_at_risk_count', segment, risk, risk_team FROM loan_values
+  UNION ALL SELECT 'recovery_rate', g.segment, rate, rate_team FROM loan_values g LEFT JOIN late ON late.segment IS NOT DISTINCT FROM g.segment)
+SELECT *, coalesce(abs(candidate_value - canonical_value) > 1e-6 * abs(canonical_value) OR (canonical_value IS NULL) <> (candidate_value IS NULL), false) AS drifts
+FROM v""")
+
+_ACTIVE_TODAY = "act AS (SELECT * FROM kept WHERE loan_status IN ('active', 'restructured')),"
+_ACTIVE_OR_DEFAULTED_THEN = """then_defaulted AS (
+  SELECT loan_id, d FROM (
+    SELECT DISTINCT h.loan_id, dates.d, h.effective_date, h.change_id, lower(trim(h.loan_status)) AS status
+    FROM loan_status_history h JOIN dates ON h.effective_date <= dates.d)
+  QUALIFY row_number() OVER (PARTITION BY loan_id, d ORDER BY effective_date DESC, change_id DESC) = 1 AND status = 'defaulted'),
+act AS (SELECT * FROM kept WHERE loan_status IN ('active', 'restructured') OR loan_id IN (SELECT loan_id FROM then_defaulted)),"""
+
+STAGE_MIGRATION = statement("""
+, book AS (
+  SELECT h.snapshot_date AS d, h.loan_id, h.product_type, h.outstanding_balance,
+         CASE WHEN t.loan_id IS NOT NULL THEN 'over_90' ELSE h.delinquency_bucket END AS bucket
+  FROM history h LEFT JOIN then_defaulted t ON t.loan_id = h.loan_id AND t.d = h.snapshot_date
+  WHERE t.loan_id IS NOT NULL OR h.loan_status IN ('active', 'restructured')),
+staged_book AS (
+  SELECT b.d, b.loan_id, coalesce(o.stage, e.stage) AS stage, coalesce(b.outstanding_balance * coalesce(o.rate, e.rate), 0) AS provision
+  FROM book b LEFT JOIN provision_rates o ON o.delinquency_bucket = b.bucket AND o.product_type = b.product_type
+  LEFT JOIN provision_rates e ON e.delinquency_bucket = b.bucket AND e.product_type IS NULL),
+earlier AS (SELECT last_day(d + INTERVAL 1 DAY) AS d, loan_id, stage, provision FROM staged_book WHERE d < DATE '2025-06-30'),
+later AS (SELECT * FROM staged_book WHERE d > DATE '2024-07-31')
+SELECT coalesce(a.d, b.d) AS month_end, b.stage AS from_stage, a.stage AS to_stage, count(*) AS loan_count,
+       coalesce(sum(b.provision), 0) AS provision_before, coalesce(sum(a.provision), 0) AS provision_after,
+       coalesce(sum(a.provision), 0) - coalesce(sum(b.provision), 0) AS provision_change
+FROM later a FULL JOIN earlier b ON a.loan_id = b.loan_id AND a.d = b.d
+GROUP BY ALL""", history=True).replace(_ACTIVE_TODAY, _ACTIVE_OR_DEFAULTED_THEN)

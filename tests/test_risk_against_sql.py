@@ -46,6 +46,9 @@ CASES = [
     ("exposure_concentration", risk.exposure_concentration, risk_sql.EXPOSURE_CONCENTRATION),
     ("metric_query", risk.metric_query, risk_sql.METRIC_QUERY),
     ("metric_drift", risk.metric_drift, risk_sql.METRIC_DRIFT),
+    ("self_service_metrics", risk.self_service_metrics, risk_sql.SELF_SERVICE_METRICS),
+    ("metric_library_audit", risk.metric_library_audit, risk_sql.METRIC_LIBRARY_AUDIT),
+    ("stage_migration", risk.stage_migration, risk_sql.STAGE_MIGRATION),
     ("nightly_risk_build", nightly.nightly_risk_build, risk_sql.NIGHTLY_RISK_BUILD),
     ("table_materialize", source_jobs.table_materialize, risk_sql.TABLE_MATERIALIZE),
 ]
