@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlake.llm.common import slices
 
@@ -103,8 +104,8 @@ class CrossParser:
     def bits(self, texts: list[str]) -> np.ndarray:
         """Normalised phrases (about bits per character) per text and language; infinite for texts without letters."""
         texts = [t.lower() for t in texts]
-        codes, kept = self._encode("\n".join(texts))
-        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        codes, kept = self._encode("".join("\n" + t for t in texts))  # each text follows a gap, also the first
+        ends = np.cumsum([len(t) + 1 for t in texts])
         through = np.concatenate(([0], np.cumsum(kept)))
         begin, end = through[ends - [len(t) for t in texts]], through[ends]
         length = end - begin
@@ -155,11 +156,12 @@ def labelled_samples(labelled: DataFrame, chars: int = 40_000, texts: int = 100)
 
 
 def predict_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
-    """doc_id, lang_pred, score and bits for every row, from its whole text.
+    """The rows of ``docs`` as ``doc``, each with lang_pred, score and bits from its whole text.
 
     ``score`` is how much shorter the best language's parse is than the next best's,
     from 0 (a tie, which goes to the first name) towards 1. A text that is null or
     has no letters is ``und`` with score 0, as is every text if nothing was learned.
+    A result doesn't depend on the other rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(parser)  # a few MB for each language, whatever the corpus
 
@@ -182,10 +184,11 @@ def predict_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
                     scores.append(float(1 - row[best] / rest) if known and rest > 0 else 0.0)
                     bits.append(float(row[best]) if known else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(bits, pa.float64())],
-                                             ["doc_id", "lang_pred", "score", "bits"])
+                                             ["doc", "lang_pred", "score", "bits"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, bits double")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+    result = T.StructType([rows.schema["doc"], *T.StructType.fromDDL("lang_pred string, score double, bits double")])
+    return rows.mapInArrow(run, result)
 
 
 def held_out():
@@ -199,4 +202,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, lang_pred, score and bits (see ``predict_languages``).
     """
     parser = CrossParser(labelled_samples(docs.filter(~held_out())))
-    return predict_languages(docs, parser).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits")
+    return predict_languages(docs.select("doc_id", "text"), parser).select("doc.doc_id", "lang_pred", "score", "bits").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits")
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text has no letters; a missing ``lang`` is filled in by the predicted one.
+
+    Every row is judged by itself, so null and repeated ids make no difference.
+    """
+    parser = CrossParser(labelled_samples(docs.filter(~held_out())))
+    judged = predict_languages(docs.withColumn("whole_text", F.col("text")), parser).filter(F.col("lang_pred") != UNKNOWN)
+    column = {"text": F.col("doc.whole_text"), "lang": F.coalesce("doc.lang", "lang_pred")}
+    return judged.select(*[column.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

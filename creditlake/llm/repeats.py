@@ -32,6 +32,8 @@ DEPTH = 400
 GRAM = 64
 #: Stretches with one leading digit that one task sorts.
 STRETCHES_AT_ONCE = 20_000
+#: Tasks that the texts with one leading digit are spread over while looking for digits that come again.
+DIGIT_TASKS = 16
 #: Bytes of stretches sorted together.
 SORT_BYTES = 1 << 21
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -187,7 +189,10 @@ def repeated_intervals(texts: DataFrame, originals: DataFrame, depth: int = DEPT
     shared = (found.groupBy("digit").agg(F.min("content").alias("a"), F.max("content").alias("b"),
                                          F.min("place").alias("p"), F.max("last_place").alias("q"))
               .filter("a <> b or p <> q").select("digit"))
-    met = cut_lineage(found.select("text_no", "digit", "first", "last").join(shared, "digit", "left_semi")
+    # A very common passage has one leading digit in very many texts, which meet in as many tasks.
+    spread = F.pmod(F.xxhash64("text_no"), F.lit(DIGIT_TASKS)).cast("int")
+    everywhere = shared.select("digit", F.explode(F.sequence(F.lit(0), F.lit(DIGIT_TASKS - 1))).alias("task"))
+    met = cut_lineage(found.select("text_no", "digit", "first", "last", spread.alias("task")).join(everywhere, ["digit", "task"], "left_semi").drop("task")
                       .join(originals, "text_no", "left_semi"))
     common = (met.groupBy("digit").count().filter(F.col("count") > stretches_at_once)
               .select("digit", F.ceil(F.col("count") / stretches_at_once).alias("salts")))
@@ -232,17 +237,22 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     this or another text; strings never cross texts, and all are judged on the input. Texts are
     UTF-8 bytes; null is empty. Returns doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs) and kept_sha256 of the remaining bytes. Texts with copies of at least
-    ``depth`` bytes go whole. Repeated rows are copies of each other; rows need a doc_id of a whole
-    number, and those without one are known by their text.
+    ``depth`` bytes go whole. Repeated rows are copies of each other; rows that share a doc_id but not their text
+    are texts of their own. A doc_id is a whole number, and rows without one are known by their text.
     """
     text = text_or_empty()
     number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text))
-    rows = cut_lineage(docs.select("doc_id", number.alias("number"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("text_sha256")))
-    groups = rows.groupBy("text_sha256").agg(F.min("number").alias("text_no"), F.count(F.lit(1)).alias("copies"))
+    rows = cut_lineage(docs.select("doc_id", number.alias("text_no"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("text_sha256")))
     texts = docs.select(number.alias("text_no"), text.cast("binary").alias("data"))
-    covered = (repeated_intervals(texts, groups.select("text_no"), depth)
+    several = cut_lineage(rows.groupBy("text_no").agg(F.min("text_sha256").alias("a"), F.max("text_sha256").alias("b")).filter("a <> b").select("text_no", F.lit(True).alias("several")))
+    if not several.isEmpty():  # one doc_id stands for different texts: these are numbered by their text as well
+        own = lambda digest: F.when(F.col("several"), F.xxhash64("text_no", digest)).otherwise(F.col("text_no")).alias("text_no")
+        rows = rows.join(several, "text_no", "left").select("doc_id", own(F.col("text_sha256")), "n_bytes", "text_sha256")
+        texts = texts.join(several, "text_no", "left").select(own(F.sha2("data", 256)), "data")
+    groups = rows.groupBy("text_sha256").agg(F.min("text_no").alias("original"), F.count(F.lit(1)).alias("copies"))
+    covered = (repeated_intervals(texts, groups.select(F.col("original").alias("text_no")), depth)
                .groupBy("text_no").agg(F.collect_list(F.struct("start", "end")).alias("intervals")))
-    alone = groups.filter("copies = 1").select("text_no")  # others go whole or not at all
+    alone = groups.filter("copies = 1").select(F.col("original").alias("text_no"))  # others go whole or not at all
     stripped = (texts.join(covered.join(alone, "text_no", "left_semi"), "text_no")
                 .mapInArrow(_strip, "text_no long, n_removed long, n_spans long, kept_sha256 string"))
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= depth)

@@ -18,6 +18,8 @@ from creditlake.llm.common import text_or_empty
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Runs that are long enough are the same matches as all runs without the short ones.
 ACCESS, HEX = r"AKIA[A-Z0-9]{14,}", r"[0-9a-f]{16,}"
+#: Matches whose spans are gathered at once.
+BLOCK = 256
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
@@ -55,7 +57,22 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Colum
     values = hits if keep is None else F.regexp_extract_all(text, F.lit(pattern), F.lit(2))
     items = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), values.alias("value")), 1, F.size(hits))
     none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(items, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+
+    def once(value: Column, use) -> Column:
+        """``use(value)`` with ``value`` computed a single time, as the element of an array."""
+        return F.transform(F.array(value), use)[0]
+
+    def gather(items: Column) -> Column:
+        def add_block(state: Column, block: Column) -> Column:
+            inner = F.aggregate(F.slice(items, block * BLOCK + 1, BLOCK), F.struct(state["at"].alias("at"), none.alias("spans")), add)
+            return once(inner, lambda b: F.struct(b["at"].alias("at"), F.array_append(state["blocks"], b["spans"]).alias("blocks")))
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+        return F.flatten(F.aggregate(blocks, start, add_block, lambda s: s["blocks"]))
+
+    # Appending copies the array, so long lists of matches grow by whole blocks.
+    found = once(items, gather)
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 

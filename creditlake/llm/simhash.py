@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlake.llm.common import cut_lineage, text_or_empty
 from creditlake.llm.components import connected_components
@@ -62,8 +63,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), "u8", len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view("i8"))], ["doc_id", "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_or_empty().cast("binary").alias("text")).mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    result = T.StructType([docs.schema["doc_id"], T.StructField("fingerprint", T.LongType())])
+    return docs.select("doc_id", text_or_empty().cast("binary").alias("text")).mapInArrow(run, result)
 
 
 def fingerprint_links(values: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -114,3 +115,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = RADIUS) ->
     homes = joined.join(roots, "component").select("fingerprint", "component_id")
     return marked.join(homes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = RADIUS) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, that with the smallest doc_id; no two rows may agree in doc_id and text.
+
+    Rows are told apart by doc_id and text, so a null or repeated doc_id takes no other text along.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64(text_or_empty()).alias("text"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, radius)
+    dropped = groups.filter("doc_id <> component_id").select("doc_id.*").toDF("dropped_last", "dropped_id", "dropped_text")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(text_or_empty()) == dropped["dropped_text"]), "left_anti")

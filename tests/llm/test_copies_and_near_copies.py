@@ -132,3 +132,27 @@ def test_repeats_of_no_rows_and_of_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "x" * 500), (None, "y" * 100), (None, None), (5, prose(5, 200))], "doc_id long, text string")
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
     assert sorted((r["n_bytes"], r["n_removed"]) for r in repeats.remove_repeats(docs).collect()) == [(0, 0), (100, 0), (500, 500), (len(prose(5, 200)), 0)]
+
+
+def test_one_id_for_several_texts(spark):
+    passage = prose(50, 80)[:450]
+    texts = [(5, prose(1, 90)), (5, passage + prose(2, 60)), (5, prose(3, 40) + passage), (6, prose(4, 90)), (5, prose(1, 90)), (6, "")]
+    rows = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in rows) == sorted((i, *plain) for (i, _), plain in zip(texts, plain_repeats([t for _, t in texts], 400), strict=True))
+
+
+def test_planted_passages_go_and_clean_texts_stay(spark):
+    passages = [prose(100 + i, 75) for i in range(4)]  # over 50 words and over 400 bytes each
+    short = " ".join("abcdef"[i % 6] * 5 for i in range(52))  # over 50 words, yet shorter than a passage has to be
+    texts = [f"{prose(i, 30 + i)}\n{p}\n{prose(900 + i, 30)}" for i, p in enumerate(passages * 3)] + [f"{prose(i, 60)} {short}" for i in (40, 41)] + [prose(i, 200) for i in range(60, 70)]
+    rows = {r["doc_id"]: r for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert len(short) < 400 <= min(map(len, passages))
+    assert all(rows[i]["n_spans"] == 1 and rows[i]["n_removed"] >= len(passages[i % 4]) for i in range(12))
+    assert all(rows[i]["n_removed"] == 0 for i in range(12, len(texts)))
+
+
+def test_near_copies_with_null_and_repeated_ids(spark):
+    long = prose(9, 600)
+    rows = [(None, long), (7, long + " end"), (7, prose(8, 500)), (3, prose(7, 500)), (None, prose(6, 500)), (8, long + " fin"), (8, None)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], rows[2], rows[3], rows[4], rows[6]]))

@@ -37,6 +37,14 @@ def test_null_and_repeated_ids_pass_every_stage(spark):
     assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in docs.collect())
 
 
+def test_missing_languages_are_filled_in_and_only_wordless_texts_go(spark):
+    docs = documents(spark, [prose(i, 60) for i in range(20)] + ["42 !", None])
+    kept = {r["doc_id"]: r for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    given = {r["doc_id"]: r for r in docs.collect()}
+    assert set(kept) == set(range(20)) and all(r["lang"] in ("en", "de") and r["text"] == given[i]["text"] for i, r in kept.items())
+    assert all(kept[i]["lang"] == r["lang"] for i, r in given.items() if i in kept and r["lang"])
+
+
 def test_mixed_documents_are_whole(spark):
     docs = documents(spark, [prose(i, 30 + 7 * i) for i in range(24)])
     size = {r["text"]: len(r["text"].split()) for r in docs.collect()}
