@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditlake.llm import exact_dedup, language_id, mixing, packing, simhash
 from creditlake.llm.common import checkpoint_folder, cut_lineage
@@ -19,10 +18,8 @@ from creditlake.llm.queries import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letters, for which no language can be told."""
-    judged = language_id.identify_languages(docs).filter(F.col("lang_pred") == language_id.UNKNOWN)
-    rejected = judged.select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    """Drops documents without any letters, for which no language can be told, and labels those without a language."""
+    return language_id.keep_known_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest doc_id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return simhash.drop_near_copies(docs, shingle=3, radius=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
