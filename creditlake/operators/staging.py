@@ -33,10 +33,14 @@ SEGMENTS = ("retail", "premium", "private_banking", "sme", "corporate")
 
 @dataclass(frozen=True)
 class Staged:
-    """A staged table and the quarantine of rows it refused (raw columns plus ``reason``)."""
+    """A staged table and the quarantine of rows it refused (raw columns plus ``reason``).
+
+    ``judged`` holds both, for writing them in one pass: accepted rows as staged with a null ``reason``, refused ones as delivered.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    judged: DataFrame
 
 
 def _lower(c: str) -> Column:
@@ -66,7 +70,8 @@ def stage_latest(
         raw.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(*latest_row(cols, order_by))
-        .select("latest.r.*", differing_latest().alias("_conflict"))
+        # The grouping key itself, so that a filter on it reaches the scan.
+        .select(*[key if c == key else F.col(f"latest.r.{c}").alias(c) for c in cols], differing_latest().alias("_conflict"))
     )
     cleaned = per_key.select(
         *[normalise.get(c, F.col(c)).alias(c) for c in cols],
@@ -82,11 +87,14 @@ def stage_latest(
         *[F.col(f"_raw_{c}").alias(c) for c in cols], "reason"
     )
     null_keys = raw.filter(F.col(key).isNull()).withColumn("reason", F.lit(f"null_{key}"))
-    return Staged(rows, refused.unionByName(null_keys))
+    accepted = F.col("reason").isNull()
+    either = judged.select(*[F.when(accepted, F.col(c)).otherwise(F.col(f"_raw_{c}")).alias(c) for c in cols], "reason")
+    return Staged(rows, refused.unionByName(null_keys), either.unionByName(null_keys))
 
 
-def _typed(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _typed(staged: Staged, schema) -> Staged:
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return Staged(staged.rows.select(*columns), staged.quarantine, staged.judged.select(*columns, "reason"))
 
 
 def stage_loans(loans: DataFrame) -> Staged:
@@ -99,7 +107,7 @@ def stage_loans(loans: DataFrame) -> Staged:
         [("unknown_product_type", F.col("product_type").isin(*PRODUCT_TYPES)),
          ("unknown_loan_status", F.col("loan_status").isin(*LOAN_STATUSES))],
     )
-    return Staged(_typed(staged.rows, LOANS), staged.quarantine)
+    return _typed(staged, LOANS)
 
 
 def stage_loan_payments(payments: DataFrame) -> Staged:
@@ -110,7 +118,7 @@ def stage_loan_payments(payments: DataFrame) -> Staged:
         {"payment_status": _lower("payment_status")},
         [("unknown_payment_status", F.col("payment_status").isin(*PAYMENT_STATUSES))],
     )
-    return Staged(_typed(staged.rows, LOAN_PAYMENTS), staged.quarantine)
+    return _typed(staged, LOAN_PAYMENTS)
 
 
 def stage_customers(customers: DataFrame) -> Staged:
@@ -122,4 +130,4 @@ def stage_customers(customers: DataFrame) -> Staged:
         [("unknown_customer_type", F.col("customer_type").isin(*CUSTOMER_TYPES)),
          ("unknown_segment", F.col("segment").isNull() | F.col("segment").isin(*SEGMENTS))],
     )
-    return Staged(_typed(staged.rows, CUSTOMERS), staged.quarantine)
+    return _typed(staged, CUSTOMERS)

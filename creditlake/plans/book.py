@@ -52,11 +52,14 @@ class LoanBook:
 
     ``loaded_before`` restricts every loaded source to rows that had arrived
     by that instant, which is how an earlier night's state is rebuilt.
+    ``only_loans`` restricts loans and installments to those of a few loans: the scans
+    are filtered, so only their versions are staged.
     """
 
     spark: SparkSession
     root: str
     loaded_before: dt.datetime | None = None
+    only_loans: tuple[str, ...] | None = None
     _sources: SourceBook = field(init=False)
 
     def __post_init__(self) -> None:
@@ -70,11 +73,16 @@ class LoanBook:
 
     @cached_property
     def staged_loans(self) -> staging.Staged:
-        return staging.stage_loans(self.raw("loans"))
+        raw = self.raw("loans")
+        return staging.stage_loans(raw if self.only_loans is None else raw.filter(F.col("loan_id").isin(*self.only_loans)))
 
     @cached_property
     def staged_payments(self) -> staging.Staged:
-        return staging.stage_loan_payments(self.raw("loan_payments"))
+        raw = self.raw("loan_payments")
+        if self.only_loans is not None:  # with all versions of their installments, also those of when they were another loan's
+            theirs = raw.filter(F.col("loan_id").isin(*self.only_loans)).select("payment_id").distinct()
+            raw = raw.join(theirs, "payment_id", "left_semi").select(*raw.columns)
+        return staging.stage_loan_payments(raw)
 
     @cached_property
     def staged_customers(self) -> staging.Staged:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditlake.operators import marts, quality
 from creditlake.plans.book import AS_OF, SNAPSHOT_SCHEMA, LoanBook
 from creditlake.plans.checks import NIGHTLY_START, STANDARD_CHECKS
+from creditlake.plans.risk import publish_staged
 from creditlake.session import warehouse_for
 from creditlake.sources import sinks, tables
 from creditlake.sources.schemas import LOADED_SOURCES
@@ -49,8 +50,7 @@ def nightly_risk_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF, n
     staged = {}
     for name, st in (("stg_loans", book.staged_loans), ("stg_loan_payments", book.staged_payments),
                      ("stg_customers", book.staged_customers)):
-        sinks.materialize(st.quarantine, wh.path(f"{name}_quarantine"))
-        staged[name] = sinks.materialize(st.rows, wh.path(name))
+        staged[name] = publish_staged(spark, wh, name, st)
     loans, payments, customers = staged["stg_loans"], staged["stg_loan_payments"], staged["stg_customers"]
     branches = book.branches
     sinks.materialize(marts.orphan_records(payments, loans, customers), wh.path("orphan_records"))

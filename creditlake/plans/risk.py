@@ -19,14 +19,20 @@ from creditlake.operators import committee, library, marts, metrics, reports, sn
 from creditlake.operators.staging import LOAN_STATUSES
 from creditlake.plans.book import AS_OF, SAMPLE_LOANS, SNAPSHOT_SCHEMA, LoanBook, month_end_history
 from creditlake.session import warehouse_for
-from creditlake.sources import sinks
+from creditlake.sources import sinks, tables
 from creditlake.sources.schemas import CUSTOMERS, LOAN_PAYMENTS, LOANS
 
 
+def publish_staged(spark: SparkSession, wh: sinks.Warehouse, name: str, staged: staging.Staged) -> DataFrame:
+    """Write a staged table and its quarantine from one scan and one aggregation of the source; returns the staged table."""
+    table = F.when(F.col("reason").isNull(), "accepted").otherwise("refused")
+    new = tables.write_apart(staged.judged, table, {"accepted": wh.path(name), "refused": wh.path(f"{name}_quarantine")})
+    tables.switch(spark, new["refused"])
+    return tables.switch(spark, replace(new["accepted"], schema=staged.rows.schema))
+
+
 def _publish_staged(spark: SparkSession, root: str, name: str, staged: staging.Staged, schema) -> DataFrame:
-    wh = warehouse_for(spark, root)
-    sinks.materialize(staged.quarantine, wh.path(f"{name}_quarantine"))
-    return _read_back(sinks.materialize(staged.rows, wh.path(name)), schema)
+    return _read_back(publish_staged(spark, warehouse_for(spark, root), name, staged), schema)
 
 
 def _read_back(df: DataFrame, schema) -> DataFrame:
@@ -193,13 +199,13 @@ def top_loans_at_risk(spark: SparkSession, root: str, as_of: dt.date = AS_OF, n:
 
 def loan_payment_history(spark: SparkSession, root: str, loan_ids: Sequence[str] = SAMPLE_LOANS) -> DataFrame:
     """Installments of the requested loans in order."""
-    return reports.loan_payment_history(LoanBook(spark, root).payment_fact(), loan_ids)
+    return reports.loan_payment_history(LoanBook(spark, root, only_loans=tuple(loan_ids)).payment_fact(), loan_ids)
 
 
 def loan_evolution(spark: SparkSession, root: str, loan_ids: Sequence[str] = SAMPLE_LOANS,
                    as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:
     """Month-end history of the requested loans."""
-    return reports.loan_evolution(LoanBook(spark, root).backfill(month_end_history(as_of, months)), loan_ids)
+    return reports.loan_evolution(LoanBook(spark, root, only_loans=tuple(loan_ids)).backfill(month_end_history(as_of, months)), loan_ids)
 
 
 def roll_rate_matrix(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 12) -> DataFrame:

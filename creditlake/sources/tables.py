@@ -83,6 +83,17 @@ def write_aside(rows: DataFrame, path: str, part: Column | None = None, parts: C
     return NewRows(path, rows.schema, folder, written, None if parts is None else frozenset(parts))
 
 
+def write_apart(rows: DataFrame, table: Column, paths: Mapping[str, str]) -> dict[str, NewRows]:
+    """Write ``rows`` for several tables in one pass; ``table`` names each row's and ``paths`` tells where each is at home."""
+    folder = f"{next(iter(paths.values())).rstrip('/')}/_rows/{uuid.uuid4().hex}"
+    rows.withColumn(PART, table).write.partitionBy(PART).parquet(folder)
+    written = {name: NewRows(path, rows.schema, f"{folder}/{PART}={name}") for name, path in paths.items()}
+    for new in written.values():  # a table that got no row is an empty folder
+        fs, hpath = filesystem(rows.sparkSession, new.folder)
+        fs.mkdirs(hpath)
+    return written
+
+
 def switch(spark: SparkSession, new: NewRows) -> DataFrame:
     """Make rows written aside part of their table, which is created when missing; returns the table."""
     name = table_name(new.path)
