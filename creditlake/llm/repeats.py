@@ -191,12 +191,12 @@ def repeated_intervals(texts: DataFrame, originals: DataFrame, depth: int = DEPT
               .filter("a <> b or p <> q").select("digit"))
     # A very common passage has one leading digit in very many texts, which meet in as many tasks.
     spread = F.pmod(F.xxhash64("text_no"), F.lit(DIGIT_TASKS)).cast("int")
-    everywhere = shared.select("digit", F.explode(F.sequence(F.lit(0), F.lit(DIGIT_TASKS - 1))).alias("task"))
-    met = cut_lineage(found.select("text_no", "digit", "first", "last", spread.alias("task")).join(everywhere, ["digit", "task"], "left_semi").drop("task")
+    tasks = F.explode(F.sequence(F.lit(0), F.lit(DIGIT_TASKS - 1))).alias("task")
+    met = cut_lineage(found.select("text_no", "digit", "first", "last", spread.alias("task")).join(shared.select("digit", tasks), ["digit", "task"], "left_semi")
                       .join(originals, "text_no", "left_semi"))
     common = (met.groupBy("digit").count().filter(F.col("count") > stretches_at_once)
-              .select("digit", F.ceil(F.col("count") / stretches_at_once).alias("salts")))
-    stretches = (met.join(common, "digit", "left")
+              .select("digit", F.ceil(F.col("count") / stretches_at_once).alias("salts"), tasks))
+    stretches = (met.join(common, ["digit", "task"], "left")
                  .withColumn("salt", F.coalesce(F.pmod(F.xxhash64("text_no", "first"), F.col("salts")), F.lit(0)))
                  .groupBy("text_no").agg(F.collect_list(F.struct("digit", "salt", F.col("salts").isNotNull().alias("salted"), "first", "last")).alias("stretches")))
     cut = F.expr(f"substring(data, cast(s.first as int) + 1, cast(s.last - s.first as int) + {depth})")
