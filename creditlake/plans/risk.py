@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import committee, library, marts, metrics, reports, snapshots, staging
+from creditlake.operators import committee, library, marts, metrics, regulatory, reports, snapshots, staging
 from creditlake.operators.staging import LOAN_STATUSES
 from creditlake.plans.book import AS_OF, SAMPLE_LOANS, SNAPSHOT_SCHEMA, LoanBook, month_end_history
 from creditlake.session import warehouse_for
@@ -327,3 +327,18 @@ def realized_lgd(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
     book = LoanBook(spark, root)
     return committee.realized_lgd(book.non_orphan_loans, book.payments, book.raw("loan_status_history"),
                                   book.raw("loan_recoveries"), book.lgd_rates, as_of)
+
+
+def regulatory_base_data(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Base data of the regulator's credit-risk returns, per borrower and product."""
+    book = LoanBook(spark, root)
+    return regulatory.borrower_exposures(book.non_orphan_loans, book.payments, book.customers, as_of)
+
+
+def source_to_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered loan and payment row on its way to the reports."""
+    book = LoanBook(spark, root)
+    kept = book.non_orphan_loans
+    return regulatory.reconciliation(
+        regulatory.account_for_rows(book.raw("loans"), "loans", "loan_id", "outstanding_balance", regulatory.loan_outcomes(book.loans, kept)),
+        regulatory.account_for_rows(book.raw("loan_payments"), "loan_payments", "payment_id", "amount_due", regulatory.payment_outcomes(book.payments, kept)))

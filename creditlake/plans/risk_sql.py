@@ -506,3 +506,34 @@ SELECT coalesce(a.d, b.d) AS month_end, b.stage AS from_stage, a.stage AS to_sta
        coalesce(sum(a.provision), 0) - coalesce(sum(b.provision), 0) AS provision_change
 FROM later a FULL JOIN earlier b ON a.loan_id = b.loan_id AND a.d = b.d
 GROUP BY ALL""", history=True).replace(_ACTIVE_TODAY, _ACTIVE_OR_DEFAULTED_THEN)
+
+REGULATORY_BASE_DATA = statement("""
+, owed AS (SELECT * FROM kept WHERE loan_status IN ('active', 'restructured', 'defaulted')),
+late AS (SELECT loan_id, sum(amount_due - coalesce(amount_paid, 0)) AS s FROM overdue GROUP BY loan_id)
+SELECT o.customer_id, o.product_type, any_value(c.customer_type) AS customer_type, any_value(c.country) AS country, count(*) AS loan_count,
+       coalesce(sum(outstanding_balance), 0) AS drawn_amount,
+       coalesce(sum(outstanding_balance) FILTER (loan_status = 'restructured'), 0) AS restructured_amount,
+       coalesce(sum(outstanding_balance) FILTER (loan_status = 'defaulted'), 0) AS defaulted_amount,
+       coalesce(sum(late.s), 0) AS overdue_amount, coalesce(sum(collateral_value), 0) AS collateral_value, max(coalesce(w.d, 0)) AS max_days_past_due
+FROM owed o JOIN stg_customers c USING (customer_id) LEFT JOIN late USING (loan_id) LEFT JOIN worst w USING (loan_id)
+GROUP BY o.customer_id, o.product_type""")
+
+SOURCE_TO_REPORT_RECONCILIATION = statement("""
+, delivered AS (
+  SELECT 'loans' AS table_name, l.loan_id AS key, CAST(l.loaded_at AS DATE) AS load_date, l.outstanding_balance AS amount,
+         row_number() OVER (PARTITION BY l) AS turn, l.loaded_at < max(l.loaded_at) OVER (PARTITION BY l.loan_id) AND l.loan_id IS NOT NULL AS older
+  FROM loans l
+  UNION ALL
+  SELECT 'loan_payments', p.payment_id, CAST(p.loaded_at AS DATE), p.amount_due, row_number() OVER (PARTITION BY p),
+         p.loaded_at < max(p.loaded_at) OVER (PARTITION BY p.payment_id) AND p.payment_id IS NOT NULL
+  FROM loan_payments p),
+judged AS (
+  SELECT table_name, load_date, amount, CASE
+    WHEN turn > 1 THEN 'repeated' WHEN older THEN 'superseded'
+    WHEN table_name = 'loans' THEN CASE
+      WHEN key IS NULL OR key NOT IN (SELECT loan_id FROM stg_loans) THEN 'rejected' WHEN key NOT IN (SELECT loan_id FROM kept) THEN 'orphan'
+      WHEN key NOT IN (SELECT loan_id FROM snap) THEN 'inactive' ELSE 'reported' END
+    WHEN key IS NULL OR key NOT IN (SELECT payment_id FROM stg_payments) THEN 'rejected'
+    WHEN key NOT IN (SELECT payment_id FROM fact) THEN 'orphan' ELSE 'reported' END AS outcome
+  FROM delivered)
+SELECT table_name, load_date, outcome, count(*) AS row_count, coalesce(sum(amount), 0) AS amount FROM judged GROUP BY ALL""")

@@ -49,6 +49,8 @@ CASES = [
     ("self_service_metrics", risk.self_service_metrics, risk_sql.SELF_SERVICE_METRICS),
     ("metric_library_audit", risk.metric_library_audit, risk_sql.METRIC_LIBRARY_AUDIT),
     ("stage_migration", risk.stage_migration, risk_sql.STAGE_MIGRATION),
+    ("regulatory_base_data", risk.regulatory_base_data, risk_sql.REGULATORY_BASE_DATA),
+    ("source_to_report_reconciliation", risk.source_to_report_reconciliation, risk_sql.SOURCE_TO_REPORT_RECONCILIATION),
     ("nightly_risk_build", nightly.nightly_risk_build, risk_sql.NIGHTLY_RISK_BUILD),
     ("table_materialize", source_jobs.table_materialize, risk_sql.TABLE_MATERIALIZE),
 ]
