@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import committee, library, marts, metrics, regulatory, reports, snapshots, staging
+from creditlake.operators import committee, library, marts, metrics, regulatory, reports, snapshots, staging, timeline
 from creditlake.operators.staging import LOAN_STATUSES
 from creditlake.plans.book import AS_OF, SAMPLE_LOANS, SNAPSHOT_SCHEMA, LoanBook, month_end_history
 from creditlake.session import warehouse_for
@@ -342,3 +342,9 @@ def source_to_report_reconciliation(spark: SparkSession, root: str) -> DataFrame
     return regulatory.reconciliation(
         regulatory.account_for_rows(book.raw("loans"), "loans", "loan_id", "outstanding_balance", regulatory.loan_outcomes(book.loans, kept)),
         regulatory.account_for_rows(book.raw("loan_payments"), "loan_payments", "payment_id", "amount_due", regulatory.payment_outcomes(book.payments, kept)))
+
+
+def loan_state_timeline(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Periods of unchanged status and delinquency bucket of every loan, so that any past day can be looked up."""
+    book = LoanBook(spark, root)
+    return timeline.loan_state_timeline(book.non_orphan_loans, book.payments, book.raw("loan_status_history"), as_of)

@@ -537,3 +537,27 @@ judged AS (
     WHEN key NOT IN (SELECT payment_id FROM fact) THEN 'orphan' ELSE 'reported' END AS outcome
   FROM delivered)
 SELECT table_name, load_date, outcome, count(*) AS row_count, coalesce(sum(amount), 0) AS amount FROM judged GROUP BY ALL""")
+
+#: Day by day, then runs of equal days.
+LOAN_STATE_TIMELINE = statement("""
+, changes AS (
+  SELECT loan_id, effective_date, arg_max(lower(trim(loan_status)), change_id) AS status
+  FROM loan_status_history WHERE effective_date <= DATE '2025-06-30' AND loan_id IN (SELECT loan_id FROM kept) GROUP BY ALL),
+days AS (
+  SELECT loan_id, CAST(unnest(generate_series(first, DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS d
+  FROM (SELECT loan_id, min(effective_date) AS first FROM changes GROUP BY loan_id)),
+open_days AS (
+  SELECT loan_id, d, min(due_date) AS first_due FROM (
+    SELECT loan_id, due_date, unnest(generate_series(due_date, least(DATE '2025-06-30', closed), INTERVAL 1 DAY)) AS d FROM (
+      SELECT loan_id, due_date, max(CASE WHEN payment_status = 'paid' AND payment_date IS NOT NULL THEN payment_date - 1 ELSE DATE '2025-06-30' END) AS closed
+      FROM stg_payments WHERE payment_status <> 'written_off' GROUP BY loan_id, due_date))
+  GROUP BY loan_id, d),
+states AS (
+  SELECT y.loan_id, y.d, c.status, coalesce(date_diff('day', o.first_due, y.d), 0) AS late
+  FROM days y ASOF JOIN changes c ON c.loan_id = y.loan_id AND y.d >= c.effective_date LEFT JOIN open_days o ON o.loan_id = y.loan_id AND o.d = y.d),
+bucketed AS (
+  SELECT loan_id, d, status, CASE WHEN late = 0 THEN 'current' WHEN late <= 30 THEN '1_30' WHEN late <= 60 THEN '31_60' WHEN late <= 90 THEN '61_90' ELSE 'over_90' END AS bucket
+  FROM states),
+runs AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY loan_id, status, bucket ORDER BY d) AS INTEGER) AS run FROM bucketed)
+SELECT loan_id, min(d) AS valid_from, max(d) AS valid_to, status AS loan_status, bucket AS delinquency_bucket
+FROM runs GROUP BY loan_id, status, bucket, run""")

@@ -51,6 +51,7 @@ CASES = [
     ("stage_migration", risk.stage_migration, risk_sql.STAGE_MIGRATION),
     ("regulatory_base_data", risk.regulatory_base_data, risk_sql.REGULATORY_BASE_DATA),
     ("source_to_report_reconciliation", risk.source_to_report_reconciliation, risk_sql.SOURCE_TO_REPORT_RECONCILIATION),
+    ("loan_state_timeline", risk.loan_state_timeline, risk_sql.LOAN_STATE_TIMELINE),
     ("nightly_risk_build", nightly.nightly_risk_build, risk_sql.NIGHTLY_RISK_BUILD),
     ("table_materialize", source_jobs.table_materialize, risk_sql.TABLE_MATERIALIZE),
 ]
