@@ -8,6 +8,8 @@ CI job that owns a tenth of all runs is never sorted in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,3 +208,26 @@ def incidents(runs: DataFrame, results: DataFrame, environment: str = "Productio
             .select("job_id", F.col("first.run_id").alias("first_run_id"), opened.alias("opened_at"), "resolved_at", "failed_runs",
                     ((F.unix_micros("resolved_at") - F.unix_micros(opened)) / F.lit(3_600_000_000.0)).alias("hours_to_recover"),
                     F.coalesce("new_broken_tests", F.lit(0)).cast("bigint").alias("new_broken_tests")))
+
+
+def findings(runs: DataFrame, results: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """What stands out in a period, as (pattern, subject, occurrences): recurring failures, flaky tests and slow jobs.
+
+    Failures and flips count within the period alone. A slow run is judged by the job's runs before it, whenever they were.
+    """
+    within = lambda time: (F.col(time) >= F.lit(since)) & (F.col(time) < F.lit(until))
+    slow = performance_degradation(runs).select("run_id").join(runs.filter(within("finished_at")).select("run_id", "job_id"), "run_id").groupBy("job_id").count()
+    found = lambda rows, pattern, subject, n: rows.select(F.lit(pattern).alias("pattern"), F.col(subject).alias("subject"), F.col(n).cast("long").alias("occurrences"))
+    return (found(recurring_failures(runs.filter(within("finished_at"))), "recurring_failure", "job_id", "failures")
+            .unionByName(found(flaky_tests(results.filter(within("executed_at"))), "flaky_test", "test_id", "flips"))
+            .unionByName(found(slow, "slow_job", "job_id", "count")))
+
+
+def improvement_backlog(present: DataFrame, previous: DataFrame) -> DataFrame:
+    """Findings of this period and the one before side by side: new, ongoing or resolved."""
+    nothing = F.lit(0).cast("long")
+    both = (present.select("pattern", "subject", "occurrences", nothing.alias("previous_occurrences"))
+            .unionByName(previous.select("pattern", "subject", nothing.alias("occurrences"), F.col("occurrences").alias("previous_occurrences"))))
+    status = F.when(F.col("previous_occurrences") == 0, "new").when(F.col("occurrences") == 0, "resolved").otherwise("ongoing")
+    return (both.groupBy("pattern", "subject").agg(F.sum("occurrences").alias("occurrences"), F.sum("previous_occurrences").alias("previous_occurrences"))
+            .select("pattern", "subject", status.alias("status"), "occurrences", "previous_occurrences"))

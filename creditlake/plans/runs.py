@@ -7,14 +7,20 @@ file streams, run until caught up (``availableNow``) and return their sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.operators import monitoring
-from creditlake.session import fresh_location
+from creditlake.plans.book import utc
+from creditlake.session import fresh_location, warehouse_for
+from creditlake.sources import tables
 from creditlake.sources.scan import SourceBook
 from creditlake.sources.sinks import read_table, table_exists
 from creditlake.streaming import events as streams
 
+MAY, JUNE, JULY = (utc(dt.date(2025, month, 1)) for month in (5, 6, 7))
+
 ALERT_SCHEMA = ("run_id bigint, job_id string, job_name string, run_status_code int, finished_at timestamp, "
                 "failed_tests bigint")
 
@@ -52,6 +58,23 @@ def incident_log(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.incidents(_runs(spark, root), SourceBook(root).read(spark, "test_results"))
 
 
+def ops_batch_review(spark: SparkSession, root: str, since: dt.datetime | None = JUNE, until: dt.datetime = JULY,
+                     previous_since: dt.datetime = MAY) -> DataFrame:
+    """Improvement backlog of the runs from ``since`` to ``until``, beside the period that began at ``previous_since``.
+
+    The backlog is stored as the table ``ops_backlog`` with ``until`` as its checkpoint. Give None for ``since`` to
+    go on from the stored one.
+    """
+    path = warehouse_for(spark, root).path("ops_backlog")
+    if since is None:
+        since = dt.datetime.fromisoformat(tables.notes(spark, path)["reviewed_until"])
+    runs, results = _runs(spark, root), SourceBook(root).read(spark, "test_results")
+    backlog = monitoring.improvement_backlog(monitoring.findings(runs, results, since, until), monitoring.findings(runs, results, previous_since, since))
+    stored = tables.replace(backlog, path)
+    tables.note(spark, path, reviewed_until=until.isoformat())
+    return stored
+
+
 def run_event_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Webhook rows whose payload cannot be used."""
     return monitoring.parse_quarantine(_events(spark, root))

@@ -128,3 +128,20 @@ SELECT f.run_id, f.job_id, f.job_name, f.run_status_code, f.finished_at,
                            THEN r.test_id END) AS failed_tests
 FROM f LEFT JOIN r ON r.run_id = f.run_id
 GROUP BY f.run_id, f.job_id, f.job_name, f.run_status_code, f.finished_at""")
+
+
+def _findings(first: str, last: str) -> str:
+    """Recurring failures, flaky tests and slow jobs of a period, each by the statement of its own query."""
+    within = lambda time: f"{time} >= TIMESTAMPTZ '{first} 00:00:00+00' AND {time} < TIMESTAMPTZ '{last} 00:00:00+00'"
+    failures = RECURRING_FAILURES.replace("FROM runs WHERE", f"FROM runs WHERE {within('finished_at')} AND")
+    flips = FLAKY_TESTS.replace("FROM test_results", f"FROM test_results WHERE {within('executed_at')}")
+    ended = _q(f"SELECT run_id FROM runs WHERE {within('finished_at')}")
+    return f"""SELECT 'recurring_failure' AS pattern, job_id AS subject, failures AS n FROM ({failures})
+  UNION ALL SELECT 'flaky_test', test_id, flips FROM ({flips})
+  UNION ALL SELECT 'slow_job', job_id, count(*) FROM ({PERFORMANCE_DEGRADATION}) WHERE run_id IN ({ended}) GROUP BY job_id"""
+
+
+OPS_BATCH_REVIEW = f"""
+SELECT pattern, subject, CASE WHEN b.n IS NULL THEN 'new' WHEN a.n IS NULL THEN 'resolved' ELSE 'ongoing' END AS status,
+       coalesce(a.n, 0) AS occurrences, coalesce(b.n, 0) AS previous_occurrences
+FROM ({_findings('2025-06-01', '2025-07-01')}) a FULL JOIN ({_findings('2025-05-01', '2025-06-01')}) b USING (pattern, subject)"""

@@ -32,6 +32,7 @@ CASES = [
     ("pii_value_scan", governance.pii_value_scan, governance_sql.PII_VALUE_SCAN),
     ("apply_masking", governance.apply_masking, governance_sql.APPLY_MASKING),
     ("dev_environment_copy", governance.dev_environment_copy, governance_sql.DEV_ENVIRONMENT_COPY),
+    ("ops_batch_review", runs.ops_batch_review, runs_sql.OPS_BATCH_REVIEW),
     ("run_event_parse_quarantine", runs.run_event_parse_quarantine, runs_sql.RUN_EVENT_PARSE_QUARANTINE),
     ("recurring_failures", runs.recurring_failures, runs_sql.RECURRING_FAILURES),
     ("incident_log", runs.incident_log, runs_sql.INCIDENT_LOG),
