@@ -100,18 +100,19 @@ def provision_coverage_ratio(provisions: DataFrame) -> DataFrame:
             .withColumn("coverage_ratio", ratio(F.col("provision_amount"), F.col("exposure"))))
 
 
-def _at_risk(snapshot: DataFrame) -> DataFrame:
+def loans_at_risk(snapshot: DataFrame) -> DataFrame:
+    """Loans 31 to 90 days past due."""
     return snapshot.filter(F.col("delinquency_bucket").isin(*AT_RISK_BUCKETS))
 
 
 def loans_at_risk_count(snapshot: DataFrame) -> DataFrame:
     """Loans 31 to 90 days past due, counted by bucket and branch."""
-    return _at_risk(snapshot).groupBy("delinquency_bucket", "branch_id").agg(F.count("*").alias("loan_count"))
+    return loans_at_risk(snapshot).groupBy("delinquency_bucket", "branch_id").agg(F.count("*").alias("loan_count"))
 
 
 def loans_at_risk_balance(snapshot: DataFrame) -> DataFrame:
     """Outstanding balance of loans 31 to 90 days past due, by bucket and branch."""
-    return _at_risk(snapshot).groupBy("delinquency_bucket", "branch_id").agg(
+    return loans_at_risk(snapshot).groupBy("delinquency_bucket", "branch_id").agg(
         F.sum(_balance()).cast(MONEY_SUM).alias("at_risk_balance"))
 
 

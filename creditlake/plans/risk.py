@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.operators import committee, library, marts, metrics, regulatory, reports, snapshots, staging, timeline
+from creditlake.operators import committee, library, marts, metrics, regulatory, reports, snapshots, staging, timeline, worklists
 from creditlake.operators.staging import LOAN_STATUSES
 from creditlake.plans.book import AS_OF, SAMPLE_LOANS, SNAPSHOT_SCHEMA, LoanBook, month_end_history
 from creditlake.session import warehouse_for
@@ -348,3 +348,9 @@ def loan_state_timeline(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     """Periods of unchanged status and delinquency bucket of every loan, so that any past day can be looked up."""
     book = LoanBook(spark, root)
     return timeline.loan_state_timeline(book.non_orphan_loans, book.payments, book.raw("loan_status_history"), as_of)
+
+
+def recovery_worklists(spark: SparkSession, root: str, as_of: dt.date = AS_OF, managers: int = 20) -> DataFrame:
+    """Prioritised worklists of the loans that may pass 90 days, one per recovery manager and evenly loaded."""
+    at_risk = metrics.loans_at_risk(LoanBook(spark, root).snapshot(as_of)).select("loan_id", "customer_id", "delinquency_bucket", "outstanding_balance")
+    return worklists.recovery_worklists(sinks.materialize(at_risk, warehouse_for(spark, root).path("loans_at_risk")), managers)
