@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,35 +119,27 @@ def in_status_at(history: DataFrame, status: str, dates: Iterable[dt.date]) -> D
 def affected_loans(
     loans: DataFrame,
     payments: DataFrame,
-    raw_loans: DataFrame,
-    raw_payments: DataFrame,
-    raw_customers: DataFrame,
-    since: dt.datetime,
+    earlier_payments: DataFrame,
+    new_loans: DataFrame,
+    new_payments: DataFrame,
+    new_customers: DataFrame,
     as_of: dt.date,
 ) -> DataFrame:
     """Loan ids whose snapshot row may differ from the previous day's.
 
-    A loan is affected when a loan, payment or customer row arrived at or after
-    ``since``, when an installment that moved to another loan used to be its,
-    or when it has an overdue installment at ``as_of`` (delay grows with time
-    even without a new row). ``loans`` and ``payments`` are today's staged
-    tables; the raw tables are read with a pushed-down load-time filter.
+    A loan is affected when a loan, payment or customer row of its has arrived since, when an installment
+    that moved to another loan used to be its, or when it has an overdue installment at ``as_of``.
+    ``loans`` and ``payments`` are today's staged tables, ``earlier_payments`` the previous day's, and the
+    others the raw rows that arrived in between.
     """
-    new = F.col("loaded_at") >= F.lit(since)
-    changed_payments = raw_payments.filter(new)
     ids = [
-        raw_loans.filter(new).select("loan_id"),
-        changed_payments.select("loan_id"),
-        raw_payments.join(changed_payments.select("payment_id").distinct(), "payment_id", "left_semi")
-        .select("loan_id"),
-        loans.join(raw_customers.filter(new).select("customer_id").distinct(), "customer_id", "left_semi")
-        .select("loan_id"),
+        new_loans.select("loan_id"),
+        new_payments.select("loan_id"),
+        earlier_payments.join(new_payments.select("payment_id"), "payment_id", "left_semi").select("loan_id"),
+        loans.join(new_customers.select("customer_id"), "customer_id", "left_semi").select("loan_id"),
         overdue_installments(payments, as_of).select("loan_id"),
     ]
-    out = ids[0]
-    for more in ids[1:]:
-        out = out.unionByName(more)
-    return out.filter(F.col("loan_id").isNotNull()).distinct()
+    return reduce(DataFrame.unionByName, ids).filter(F.col("loan_id").isNotNull()).distinct()
 
 
 def snapshot_incremental(

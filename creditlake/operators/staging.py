@@ -14,7 +14,7 @@ table is needed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -131,3 +131,13 @@ def stage_customers(customers: DataFrame) -> Staged:
          ("unknown_segment", F.col("segment").isNull() | F.col("segment").isin(*SEGMENTS))],
     )
     return _typed(staged, CUSTOMERS)
+
+
+def restage(staged: DataFrame, arrived: DataFrame, key: str, stage: Callable[[DataFrame], Staged]) -> DataFrame:
+    """A staged table brought up to date with the rows that ``arrived`` since it was made; only those are staged.
+
+    Every row of ``arrived`` must be loaded later than all rows behind ``staged``. Then its keys hold what the new rows say, or
+    nothing where these are refused, just as if all rows were staged again.
+    """
+    new = stage(arrived).rows
+    return staged.join(arrived.select(key), key, "left_anti").select(*new.columns).unionByName(new)
