@@ -99,3 +99,26 @@ def test_daily_load_moves_payments_and_follows_loans(spark, tmp_path, monkeypatc
     # The missing customer arrives, without any new payment.
     customers.append(customer("c2", 3))
     assert load(payments, loans, customers) == [("p1", "c1", 5), ("p2", "c1", 2), ("p3", "c2", 3), ("p4", "c1", 4)]
+
+
+def test_a_late_loan_leaves_the_months_of_other_loans_in_place(spark, tmp_path):
+    staged, fact = str(tmp_path / "staged"), str(tmp_path / "fact")
+    day = lambda n: dt.datetime(2025, 6, n, tzinfo=dt.timezone.utc)
+    pay = lambda key, loan, month, status, n: {"payment_id": key, "loan_id": loan, "due_date": dt.date(2025, month, 5), "amount_due": Decimal(1), "payment_status": status, "loaded_at": day(n)}
+    loan = lambda key, n: {"loan_id": key, "customer_id": "c1", "product_type": "mortgage", "loan_status": "active", "loaded_at": day(n)}
+    customers = table(spark, CUSTOMERS, {"customer_id": "c1", "customer_type": "individual", "loaded_at": day(1)})
+    payments = [pay(f"p{m}", "l1", m, "paid", 1) for m in range(1, 6)] + [pay(f"q{m}", "l2", m, "paid", 1) for m in range(1, 6)] + [pay("p7", "l1", 7, "unpaid", 1)]
+    loans = [loan("l1", 1)]
+
+    def load():
+        out = incremental.load_payment_fact(spark, table(spark, LOAN_PAYMENTS, *payments), table(spark, LOANS, *loans), customers, staged, fact)
+        return rows_of(out.select("payment_id", "payment_status"))
+
+    assert load() == [(f"p{m}", "paid") for m in range(1, 6)] + [("p7", "unpaid")]
+    months = {(path, m): files(spark, path, f"2025-0{m}") for path in (staged, fact) for m in range(1, 6)}
+    assert all(months.values())
+    loans.append(loan("l2", 2))
+    payments += [pay("p7", "l1", 7, "paid", 2), pay("p8", "l1", 3, "paid", 2)]
+    for _ in range(2):
+        assert load() == sorted([(f"{k}{m}", "paid") for k in "pq" for m in range(1, 6)] + [("p7", "paid"), ("p8", "paid")])
+    assert {(path, m): files(spark, path, f"2025-0{m}") for path, m in months} == months
