@@ -3,18 +3,19 @@
 The backfill never joins loans to dates through their installments one by one.
 Each installment is open over a contiguous run of the requested dates, so it
 is first reduced to an index interval; installments are then aggregated per
-(loan, interval) — a few dozen rows even for the largest facility — and only
-those aggregates are spread over dates. The date list itself is a literal
-array, so no side of any join grows with it.
+(loan, interval) — a few dozen rows even for the largest facility — and these
+to one row per loan with its state at each date. Loans are joined to that row and
+only then spread over the dates, so no join grows with their number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.buckets import delinquency_bucket
@@ -40,9 +41,16 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def _count_before(dates, c):
-    """Number of requested dates strictly before ``c`` (NULL ``c`` counts none)."""
-    return F.size(F.filter(dates, lambda d: d < c))
+#: Columns of the staged installments that :func:`snapshot_backfill` reads.
+BACKFILL_PAYMENT_COLUMNS = ("loan_id", "due_date", "payment_date", "principal_component", "payment_status")
+
+
+def _count_before(dates: Sequence[dt.date], c: str) -> Column:
+    """Number of requested dates, sorted, strictly before column ``c`` (NULL counts none): looked up by the days since the first."""
+    span = (dates[-1] - dates[0]).days + 1
+    counts = [bisect_left(dates, dates[0] + dt.timedelta(days=k)) for k in range(span + 1)]
+    days = F.coalesce(F.datediff(F.col(c), F.lit(dates[0])), F.lit(0))
+    return F.get(F.lit(counts), F.greatest(F.lit(0), F.least(days, F.lit(span))))
 
 
 def snapshot_backfill(
@@ -62,42 +70,33 @@ def snapshot_backfill(
     Today's statuses and dimensions are used, so this is an approximation.
     """
     dates = sorted(set(dates))
-    n = len(dates)
-    arr = F.array(*[F.lit(d) for d in dates])
     active = active_portfolio(loans, statuses)
-    # Payments of other loans are combined too and fall out in the last joins: a join on the loan before
+    # Payments of other loans are combined too and fall out in the last join: a join on the loan before
     # the aggregation would gather a large facility's payments in one task.
-    inst = payments.filter(F.col("payment_status") != "written_off")
-
     settled = (F.col("payment_status") == "paid") & F.col("payment_date").isNotNull()
-    opens = _count_before(arr, F.col("due_date"))
-    closes = F.when(settled, _count_before(arr, F.col("payment_date"))).otherwise(F.lit(n))
-    open_spans = (inst.select("loan_id", "due_date", opens.alias("a"), closes.alias("b"))
-                  .filter(F.col("a") < F.col("b"))
-                  .groupBy("loan_id", "a", "b").agg(F.min("due_date").alias("first_due")))
-    open_at = (open_spans.select("loan_id", "first_due",
-                                 F.explode(F.sequence(F.col("a"), F.col("b") - 1)).alias("i"))
-               .groupBy("loan_id", F.element_at(arr, F.col("i") + 1).alias("snapshot_date"))
-               .agg(F.min("first_due").alias("first_due")))
-
-    repaid = (inst.filter(settled)
-              .select("loan_id", "principal_component", _count_before(arr, F.col("payment_date")).alias("c"))
-              .filter(F.col("c") > 0)
-              .groupBy("loan_id", "c").agg(F.sum("principal_component").alias("principal")))
-    added_back = (repaid.select("loan_id", "principal", F.explode(F.sequence(F.lit(0), F.col("c") - 1)).alias("i"))
-                  .groupBy("loan_id", F.element_at(arr, F.col("i") + 1).alias("snapshot_date"))
-                  .agg(F.sum("principal").alias("added_back")))
-
-    grid = (active.select("loan_id", "customer_id", "product_type", "loan_status", "outstanding_balance",
-                          "origination_date")
+    spans = (payments.filter((F.col("payment_status") != "written_off") & F.col("loan_id").isNotNull())
+             .select("loan_id", "due_date", _count_before(dates, "due_date").alias("a"),
+                     F.when(settled, _count_before(dates, "payment_date")).otherwise(len(dates)).alias("b"),
+                     F.when(settled, F.col("principal_component")).alias("principal"))
+             # Open at the dates from a to before b; a settled one's principal was still owed at all dates before b.
+             .filter((F.col("a") < F.col("b")) | (F.col("principal").isNotNull() & (F.col("b") > 0)))
+             .groupBy("loan_id", "a", "b").agg(F.min("due_date").alias("first_due"), F.sum("principal").alias("principal")))
+    states = [(F.min(F.when((F.col("a") <= i) & (F.col("b") > i), F.col("first_due"))).alias(f"first_due_{i}"),
+               F.sum(F.when(F.col("b") > i, F.col("principal"))).alias(f"added_back_{i}")) for i in range(len(dates))]
+    # Few rows are left per loan, so they are gathered before the wide aggregation instead of combined by it.
+    per_loan = spans.repartition("loan_id").groupBy("loan_id").agg(*[c for state in states for c in state])
+
+    at_dates = F.array(*[F.struct(F.lit(d).alias("snapshot_date"), F.col(f"first_due_{i}").alias("first_due"),
+                                  F.col(f"added_back_{i}").alias("added_back")) for i, d in enumerate(dates)])
+    days = F.coalesce(F.datediff(F.col("at.snapshot_date"), F.col("at.first_due")), F.lit(0)).cast("int")
+    balance = (F.col("outstanding_balance") + F.coalesce(F.col("at.added_back"), F.lit(0))).cast("decimal(18,2)")
+    return (active.select("loan_id", "customer_id", "product_type", "loan_status", "outstanding_balance", "origination_date")
             .join(customer_dimensions(customers, branches), "customer_id", "left")
-            .select("*", F.explode(F.filter(arr, lambda d: d >= F.col("origination_date"))).alias("snapshot_date")))
-    days = F.coalesce(F.datediff(F.col("snapshot_date"), F.col("first_due")), F.lit(0)).cast("int")
-    balance = (F.col("outstanding_balance") + F.coalesce(F.col("added_back"), F.lit(0))).cast("decimal(18,2)")
-    return (grid.join(open_at, ["loan_id", "snapshot_date"], "left")
-            .join(added_back, ["loan_id", "snapshot_date"], "left")
-            .withColumn("max_days_past_due", days)
-            .withColumn("outstanding_balance", balance)
+            .join(per_loan, "loan_id", "left")
+            .select("loan_id", "customer_id", "product_type", "loan_status", "segment", "branch_id", "region", "outstanding_balance",
+                    "origination_date", F.explode(at_dates).alias("at"))
+            .filter(F.col("at.snapshot_date") >= F.col("origination_date"))
+            .withColumns({"snapshot_date": F.col("at.snapshot_date"), "max_days_past_due": days, "outstanding_balance": balance})
             .withColumn("delinquency_bucket", delinquency_bucket(F.col("max_days_past_due")))
             .select(*SNAPSHOT_COLUMNS))
 

@@ -5,8 +5,8 @@ key, the row with the latest ``loaded_at``. Two differing rows sharing that
 latest time are a conflict nobody can resolve, so the key is quarantined
 rather than guessed. Exact repeats never conflict.
 
-The whole decision is one aggregation per key: the latest row, and the highest
-and lowest hash among the rows of that time, which differ only when the rows do.
+The whole decision is one aggregation per key: the latest row, of several the one
+with the highest hash, and the lowest hash of that time, which differs only when the rows do.
 It is combined before the shuffle, so neither a hot key nor a large group of
 identical copies concentrates rows in one task, and no join back to the raw
 table is needed.
@@ -57,21 +57,25 @@ def stage_latest(
     normalise: Mapping[str, Column],
     rules: Sequence[tuple[str, Column]],
     order_by: str = "loaded_at",
+    columns: Sequence[str] | None = None,
 ) -> Staged:
     """Keep each key's latest row, normalise it, and quarantine what breaks a rule.
 
     ``normalise`` maps a column to its cleaned expression (over raw columns);
     ``rules`` are (reason, condition that must hold on the cleaned row). The
     first broken rule names the quarantine reason; a conflict at the latest
-    load time comes before all rules.
+    load time comes before all rules. All columns are compared, but only ``columns``
+    (default: all; those of the rules are needed) are kept.
     """
-    cols = raw.columns
+    cols = [c for c in raw.columns if columns is None or c in columns]
+    # The grouping key itself, so that a filter on it reaches the scan.
+    place = {key: F.col(key), order_by: F.col("latest.o")}
     per_key = (
         raw.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(*latest_row(cols, order_by))
-        # The grouping key itself, so that a filter on it reaches the scan.
-        .select(*[key if c == key else F.col(f"latest.r.{c}").alias(c) for c in cols], differing_latest().alias("_conflict"))
+        # Keys often begin alike, which makes them slow to sort; their hashes differ at once.
+        .groupBy(F.xxhash64(key).alias("_hash"), key)
+        .agg(*latest_row(raw.columns, order_by, [c for c in cols if c not in place]))
+        .select(*[place.get(c, F.col(f"latest.r.{c}")).alias(c) for c in cols], differing_latest().alias("_conflict"))
     )
     cleaned = per_key.select(
         *[normalise.get(c, F.col(c)).alias(c) for c in cols],
@@ -86,14 +90,14 @@ def stage_latest(
     refused = judged.filter(F.col("reason").isNotNull()).select(
         *[F.col(f"_raw_{c}").alias(c) for c in cols], "reason"
     )
-    null_keys = raw.filter(F.col(key).isNull()).withColumn("reason", F.lit(f"null_{key}"))
+    null_keys = raw.filter(F.col(key).isNull()).select(*cols, F.lit(f"null_{key}").alias("reason"))
     accepted = F.col("reason").isNull()
     either = judged.select(*[F.when(accepted, F.col(c)).otherwise(F.col(f"_raw_{c}")).alias(c) for c in cols], "reason")
     return Staged(rows, refused.unionByName(null_keys), either.unionByName(null_keys))
 
 
 def _typed(staged: Staged, schema) -> Staged:
-    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in staged.rows.columns]
     return Staged(staged.rows.select(*columns), staged.quarantine, staged.judged.select(*columns, "reason"))
 
 
@@ -110,13 +114,17 @@ def stage_loans(loans: DataFrame) -> Staged:
     return _typed(staged, LOANS)
 
 
-def stage_loan_payments(payments: DataFrame) -> Staged:
-    """One current row per installment; status normalised. A null loan_id is kept."""
+def stage_loan_payments(payments: DataFrame, columns: Sequence[str] | None = None) -> Staged:
+    """One current row per installment; status normalised. A null loan_id is kept.
+
+    A job that needs only some ``columns`` (the status among them) moves less data by naming them; the rows are the same.
+    """
     staged = stage_latest(
         payments,
         "payment_id",
         {"payment_status": _lower("payment_status")},
         [("unknown_payment_status", F.col("payment_status").isin(*PAYMENT_STATUSES))],
+        columns=columns,
     )
     return _typed(staged, LOAN_PAYMENTS)
 

@@ -77,12 +77,16 @@ class LoanBook:
         return staging.stage_loans(raw if self.only_loans is None else raw.filter(F.col("loan_id").isin(*self.only_loans)))
 
     @cached_property
-    def staged_payments(self) -> staging.Staged:
+    def _raw_payments(self) -> DataFrame:
         raw = self.raw("loan_payments")
         if self.only_loans is not None:  # with all versions of their installments, also those of when they were another loan's
             theirs = raw.filter(F.col("loan_id").isin(*self.only_loans)).select("payment_id").distinct()
             raw = raw.join(theirs, "payment_id", "left_semi").select(*raw.columns)
-        return staging.stage_loan_payments(raw)
+        return raw
+
+    @cached_property
+    def staged_payments(self) -> staging.Staged:
+        return staging.stage_loan_payments(self._raw_payments)
 
     @cached_property
     def staged_customers(self) -> staging.Staged:
@@ -123,8 +127,8 @@ class LoanBook:
         return marts.loan_payment_fact(self.payments, self.non_orphan_loans)
 
     def backfill(self, dates) -> DataFrame:
-        return snapshots.snapshot_backfill(self.non_orphan_loans, self.payments, self.customers, self.branches,
-                                           dates)
+        payments = staging.stage_loan_payments(self._raw_payments, snapshots.BACKFILL_PAYMENT_COLUMNS).rows
+        return snapshots.snapshot_backfill(self.non_orphan_loans, payments, self.customers, self.branches, dates)
 
 
 def month_end_history(as_of: dt.date = AS_OF, months: int = 12) -> list[dt.date]:
