@@ -19,7 +19,7 @@ from creditlake.operators import marts, quality
 from creditlake.plans.book import AS_OF, SNAPSHOT_SCHEMA, LoanBook
 from creditlake.plans.checks import NIGHTLY_START, STANDARD_CHECKS
 from creditlake.plans.risk import publish_staged
-from creditlake.session import warehouse_for
+from creditlake.session import side_by_side, warehouse_for
 from creditlake.sources import sinks, tables
 from creditlake.sources.schemas import LOADED_SOURCES
 
@@ -47,16 +47,18 @@ def nightly_risk_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF, n
         _summary(spark, wh.path("run_summary"), as_of, "stale_sources", stale, 0, 0)
         return empty
 
-    staged = {}
-    for name, st in (("stg_loans", book.staged_loans), ("stg_loan_payments", book.staged_payments),
-                     ("stg_customers", book.staged_customers)):
-        staged[name] = publish_staged(spark, wh, name, st)
-    loans, payments, customers = staged["stg_loans"], staged["stg_loan_payments"], staged["stg_customers"]
+    # The installments take longest, so they start first.
+    payments, loans, customers = side_by_side(
+        spark,
+        lambda: publish_staged(spark, wh, "stg_loan_payments", book.staged_payments),
+        lambda: publish_staged(spark, wh, "stg_loans", book.staged_loans),
+        lambda: publish_staged(spark, wh, "stg_customers", book.staged_customers))
     branches = book.branches
-    sinks.materialize(marts.orphan_records(payments, loans, customers), wh.path("orphan_records"))
-
     checked = {"loans": loans, "loan_payments": payments, "customers": customers, "branches": branches}
-    checks = sinks.materialize(quality.check_suite(checked, STANDARD_CHECKS, tier), wh.path("check_results"))
+    _, checks = side_by_side(
+        spark,
+        lambda: sinks.materialize(marts.orphan_records(payments, loans, customers), wh.path("orphan_records")),
+        lambda: sinks.materialize(quality.check_suite(checked, STANDARD_CHECKS, tier), wh.path("check_results")))
     failed = checks.filter(F.col("status") == "fail").count()
     if failed:
         _summary(spark, wh.path("run_summary"), as_of, "checks_failed", 0, failed, 0)
@@ -65,11 +67,13 @@ def nightly_risk_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF, n
     kept = marts.exclude_orphans(loans, customers)
     day = F.col("snapshot_date").cast("string")
     snapshot_path = wh.path("fct_loan_daily_snapshot")
-    written = [tables.write_aside(marts.dim_loan(kept), wh.path("dim_loan")),
-               tables.write_aside(marts.dim_customer(customers, branches, loans), wh.path("dim_customer")),
-               tables.write_aside(marts.dim_branch(branches), wh.path("dim_branch")),
-               tables.write_aside(marts.loan_payment_fact(payments, kept), wh.path("fct_loan_payment")),
-               tables.write_aside(marts.daily_snapshot(kept, payments, customers, branches, as_of), snapshot_path, day, [as_of.isoformat()])]
+    written = side_by_side(
+        spark,
+        lambda: tables.write_aside(marts.loan_payment_fact(payments, kept), wh.path("fct_loan_payment")),
+        lambda: tables.write_aside(marts.daily_snapshot(kept, payments, customers, branches, as_of), snapshot_path, day, [as_of.isoformat()]),
+        lambda: tables.write_aside(marts.dim_loan(kept), wh.path("dim_loan")),
+        lambda: tables.write_aside(marts.dim_customer(customers, branches, loans), wh.path("dim_customer")),
+        lambda: tables.write_aside(marts.dim_branch(branches), wh.path("dim_branch")))
     for new in written:  # all marts are written by now, so the night is published within a moment
         tables.switch(spark, new)
     published = tables.read(spark, snapshot_path, [as_of.isoformat()]).select(*SNAPSHOT_SCHEMA.fieldNames())

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlake.operators.quality import Check
 from creditlake.plans import governance, nightly
 from creditlake.plans.checks import NIGHTLY_START
-from creditlake.session import warehouse_for
+from creditlake.session import side_by_side, warehouse_for
 from creditlake.sources import sinks
 from creditlake.sources.scan import SourceBook
 
@@ -66,3 +68,26 @@ def test_review_stores_how_many_values_were_sampled_and_none_of_them(spark, sf00
     assert set(stored.columns) == {"column_name", "pii_type", "match_count", "non_null_count", "sampled_values"}
     sampled = governance.sample_distinct_values(spark, sf001).groupBy("column_name").count().collect()
     assert sampled and {tuple(r) for r in stored.select("column_name", "sampled_values").collect()} == {tuple(r) for r in sampled}
+
+
+def test_nightly_build_stages_its_tables_at_the_same_time(spark, odd, monkeypatch):
+    met, publish = threading.Barrier(3, timeout=60), nightly.publish_staged
+
+    def publish_once_all_have_started(*args):
+        met.wait()
+        return publish(*args)
+
+    monkeypatch.setattr(nightly, "publish_staged", publish_once_all_have_started)
+    nightly.nightly_risk_build(spark, odd, env="together")
+    assert not met.broken
+
+
+def test_an_error_in_one_of_several_jobs_is_raised_after_all_have_ended(spark):
+    ended = []
+
+    def fails():
+        raise ValueError("made to fail")
+
+    with pytest.raises(ValueError, match="made to fail"):
+        side_by_side(spark, fails, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
